@@ -1,0 +1,14 @@
+"""DuckDB reference SQL of the queries whose result plain SQL can state.
+
+Each statement reads the landed tables as views named after them.
+"""
+
+from __future__ import annotations
+
+from barstack.operators.fact import FACT_SQL
+from barstack.operators.staging import STAGED_BARS_SQL
+
+ORACLES: dict[str, str] = {
+    "daily_staging_build": STAGED_BARS_SQL,
+    "daily_fact_build": FACT_SQL,
+}
