@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from barstack.functions.numeric import exact, exact_avg, rounded
 from barstack.functions.stats import corr
+from barstack.operators.fact import FACT_CTE
+from barstack.operators.staging import STAGED_BARS_CTE
 
 
 def price_summary(fact: DataFrame) -> DataFrame:
@@ -285,3 +287,61 @@ def volatility_clustering_test(fact: DataFrame) -> DataFrame:
             .alias("verdict"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the fact-table aggregates, built on the fact-table fragments.
+_FACT = "WITH " + FACT_CTE + "\n"
+
+PRICE_SUMMARY_SQL = _FACT + """
+SELECT symbol, count(*) AS n_days, max(close) AS high_close, min(close) AS low_close,
+       round(avg(CAST(close AS DECIMAL(18,6))), 2) AS avg_close, round(stddev_samp(close), 2) AS sd_close
+FROM fact GROUP BY symbol"""
+
+QUARTERLY_AVERAGE_SQL = _FACT + """
+SELECT symbol, year_quarter, round(avg(CAST(close AS DECIMAL(18,6))), 2) AS avg_close
+FROM fact GROUP BY symbol, year_quarter"""
+
+MONTHLY_SUMMARY_SQL = _FACT + """
+SELECT symbol, year_month, count(*) AS n_days, round(avg(CAST(close AS DECIMAL(18,6))), 2) AS avg_close,
+       round(max(close), 2) AS high_close, round(min(close), 2) AS low_close, round(avg(volume), 0) AS avg_volume
+FROM fact GROUP BY symbol, year_month"""
+
+PERIOD_QUARTERLY_RANGE_SQL = _FACT + """
+SELECT symbol, year_quarter, round(avg(CAST(close AS DECIMAL(18,6))), 2) AS avg_close,
+       round(min(close), 2) AS min_close, round(max(close), 2) AS max_close, count(*) AS n_days
+FROM fact WHERE year BETWEEN 2014 AND 2016 GROUP BY symbol, year_quarter"""
+
+ANNUAL_SUMMARY_SQL = _FACT + """
+SELECT symbol, year(trade_date) AS year, count(*) AS trading_days, round(min(close), 2) AS low_close,
+       round(max(close), 2) AS high_close, round(avg(CAST(close AS DECIMAL(18,6))), 2) AS avg_close,
+       sum(volume) AS total_volume,
+       round((arg_max(close, trade_date) / arg_min(close, trade_date) - 1) * 100, 2) AS year_return_pct
+FROM fact GROUP BY symbol, year(trade_date)"""
+
+ANNUALISED_VOLATILITY_SQL = _FACT + """
+SELECT symbol, count(*) AS n_returns, round(stddev_samp(pct_change), 3) AS daily_vol_pct,
+       round(stddev_samp(pct_change) * sqrt(252), 1) AS annual_vol_pct
+FROM fact WHERE pct_change IS NOT NULL GROUP BY symbol"""
+
+VOLATILITY_BY_YEAR_SQL = _FACT + """
+SELECT symbol, year(trade_date) AS year, count(*) AS n_days, count(pct_change) AS n_returns,
+       round(stddev_samp(pct_change), 3) AS daily_vol_pct, round(stddev_samp(pct_change) * sqrt(252), 1) AS annual_vol_pct
+FROM fact GROUP BY symbol, year(trade_date)"""
+
+BIG_MOVE_FREQUENCY_SQL = _FACT + """
+SELECT symbol, count(*) AS n_returns, count(*) FILTER (WHERE abs(pct_change) > 2) AS big_moves,
+       round(100.0 * count(*) FILTER (WHERE abs(pct_change) > 2) / count(*), 1) AS big_move_pct
+FROM fact WHERE pct_change IS NOT NULL GROUP BY symbol"""
+
+EXTREME_PRICE_DATES_SQL = _FACT + """
+SELECT symbol, 'ALL-TIME HIGH' AS marker, trade_date, close FROM fact f
+WHERE close = (SELECT max(close) FROM fact g WHERE g.symbol = f.symbol)
+UNION ALL
+SELECT symbol, 'ALL-TIME LOW', trade_date, close FROM fact f
+WHERE close = (SELECT min(close) FROM fact g WHERE g.symbol = f.symbol)"""
+
+DESCRIBE_SERIES_SQL = "WITH " + STAGED_BARS_CTE + """
+SELECT symbol, count(close) AS n, round(avg(CAST(close AS DECIMAL(18,6))), 2) AS mean, round(stddev_samp(close), 2) AS sd,
+       round(min(close), 2) AS min, round(quantile_cont(close, 0.25), 2) AS q25, round(quantile_cont(close, 0.5), 2) AS q50,
+       round(quantile_cont(close, 0.75), 2) AS q75, round(max(close), 2) AS max
+FROM staged GROUP BY symbol"""

@@ -60,7 +60,8 @@ def slope_aggregates(y: Column, x: Column) -> list[Column]:
 def slope_statistics() -> dict[str, Column]:
     """Slope, correlation-based t, two-sided normal p and verdict from :func:`slope_aggregates`."""
     r, n = F.col("_r"), F.col("_n")
-    ok = (n >= 3) & r.isNotNull() & (F.abs(r) < 1)
+    # A perfect fit computes to |r| a few ulps below 1; treat that as exactly 1.
+    ok = (n >= 3) & r.isNotNull() & (F.abs(r) < 1 - 1e-12)
     t = F.when(ok, r * F.sqrt((n - 2) / (1 - r * r)))
     p = two_sided_p(t)
     return {

@@ -35,3 +35,24 @@ def indicator_monthly(obs: DataFrame) -> DataFrame:
         F.min("value").alias("low_value"),
         F.count(F.lit(1)).alias("n_obs"),
     )
+
+
+# Reference SQL (DuckDB) for the monthly indicator roll-up.
+INDICATOR_MONTHLY_SQL = r"""
+WITH typed AS (
+  SELECT series,
+         CASE WHEN regexp_matches(trim(obs_date), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+              THEN CAST(try_strptime(trim(obs_date), '%Y-%m-%d') AS DATE) END AS obs_date,
+         CASE WHEN trim(value) IN ('.', 'NA', 'N/A', 'null', 'NULL', '') THEN NULL
+              WHEN regexp_matches(trim(value), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(value) AS DOUBLE) END AS value,
+         _loaded_at
+  FROM indicator_raw
+), obs AS (
+  SELECT series, obs_date, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY series, obs_date ORDER BY _loaded_at DESC, value DESC) AS rn
+    FROM typed WHERE obs_date IS NOT NULL AND value IS NOT NULL) WHERE rn = 1
+)
+SELECT series, date_trunc('month', obs_date)::DATE AS month_start, avg(value) AS avg_value,
+       arg_max(value, obs_date) AS last_value, stddev_samp(value) AS sd_value, max(value) AS high_value,
+       min(value) AS low_value, count(*) AS n_obs
+FROM obs GROUP BY ALL"""

@@ -62,3 +62,30 @@ def monthly_price_stats(clean: DataFrame) -> DataFrame:
         F.try_divide(F.stddev_samp(c.cast("double")), F.nullif(mean.cast("double"), F.lit(0.0))).alias("volatility"),
         F.sum("volume").alias("total_volume"),
     )
+
+
+# Reference SQL (DuckDB) for the close-only cleaner.
+CLEAN_PRICES_SQL = r"""
+WITH typed AS (
+  SELECT symbol,
+         COALESCE(
+           CASE WHEN regexp_matches(trim(date), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+                THEN CAST(try_strptime(trim(date), '%Y-%m-%d') AS DATE) END,
+           CASE WHEN regexp_matches(trim(date), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+                THEN CAST(try_strptime(trim(date), '%d/%m/%Y') AS DATE) END,
+           CASE WHEN regexp_matches(trim(date), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+                THEN CAST(try_strptime(trim(date), '%m/%d/%Y') AS DATE) END) AS trade_date,
+         CASE WHEN regexp_matches(replace(trim(close), ',', ''), '^[+-]?[0-9]+(\.[0-9]+)?$')
+              THEN CAST(replace(trim(close), ',', '') AS DECIMAL(14,4)) END AS close,
+         CASE WHEN regexp_matches(replace(trim(volume), ',', ''), '^([+-]?[0-9]+(\.[0-9]+)?)([KkMmBb]?)$')
+              THEN CAST(round(CAST(regexp_extract(replace(trim(volume), ',', ''), '^([+-]?[0-9]+(\.[0-9]+)?)', 1) AS DECIMAL(28,10))
+                   * CASE upper(regexp_extract(replace(trim(volume), ',', ''), '([KkMmBb])$', 1))
+                       WHEN 'K' THEN 1000 WHEN 'M' THEN 1000000 WHEN 'B' THEN 1000000000 ELSE 1 END, 0) AS BIGINT) END
+           AS volume,
+         _file_name, _loaded_at, _run_id
+  FROM market_raw
+)
+SELECT symbol, trade_date, close, volume, _file_name, _run_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, trade_date
+                               ORDER BY _file_name DESC, _loaded_at DESC, close DESC, volume DESC NULLS LAST, _run_id DESC) AS rn
+  FROM typed WHERE trade_date IS NOT NULL AND close > 0) WHERE rn = 1"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barstack.functions.parsing import PRICE_NULL_TOKENS, is_missing, is_plain_numeral, parse_trade_date, plain_double
 from barstack.functions.numeric import exact_avg, rounded
+from barstack.operators.staging import STAGED_BARS_CTE
 from barstack.sources.tables import COMPANION_COLUMNS
 
 QUALITY_LOG_COLUMNS = [
@@ -198,3 +199,17 @@ def quality_report(raw: DataFrame, flagged: DataFrame) -> DataFrame:
         F.coalesce(F.col("outliers"), F.lit(0)).alias("outliers"), "first_date", "last_date",
         rounded(F.col("_missing").cast("decimal(38,0)") * 100 / F.col("raw_rows").cast("decimal(38,0)"), 2).alias("missing_pct"),
     )
+
+
+# Reference SQL (DuckDB) for the calendar checks on staged bars.
+WEEKEND_ROWS_SQL = "WITH " + STAGED_BARS_CTE + """
+SELECT symbol, trade_date, close, strftime(trade_date, '%A') AS day_name FROM staged WHERE dayofweek(trade_date) IN (0, 6)"""
+
+CALENDAR_GAPS_SQL = "WITH " + STAGED_BARS_CTE + """
+SELECT symbol, prev_date, trade_date, CAST(trade_date - prev_date AS INTEGER) AS gap_days FROM (
+  SELECT symbol, trade_date, lag(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_date FROM staged)
+WHERE trade_date - prev_date > 5"""
+
+COVERAGE_CALENDAR_SQL = "WITH " + STAGED_BARS_CTE + """
+SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, CAST(month(trade_date) AS INTEGER) AS month, count(*) AS days
+FROM staged GROUP BY ALL"""

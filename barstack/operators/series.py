@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barstack.functions.numeric import exact, rounded
+from barstack.operators.fact import FACT_CTE
+from barstack.operators.staging import STAGED_BARS_CTE
+
 
 def _by_symbol():
     return Window.partitionBy("symbol").orderBy("trade_date")
@@ -213,3 +216,48 @@ def best_worst_days(fact: DataFrame, measures=("close", "pct_change")) -> DataFr
         for m in measures for e in ("max", "min")
     ]
     return wide.select("symbol", F.inline(F.array(*entries)))
+
+
+# Reference SQL (DuckDB) for the window operators, built on the fact-table fragments.
+_FACT = "WITH " + FACT_CTE + "\n"
+
+DRAWDOWN_SQL = _FACT + """
+SELECT symbol, trade_date, close, peak AS running_peak,
+       round((CAST(close AS DECIMAL(18,6)) - CAST(peak AS DECIMAL(18,6))) / CAST(peak AS DECIMAL(18,6)) * 100, 2) AS drawdown_pct
+FROM (SELECT symbol, trade_date, close,
+             max(close) OVER (PARTITION BY symbol ORDER BY trade_date ROWS UNBOUNDED PRECEDING) AS peak FROM fact)"""
+
+MAX_DRAWDOWN_SQL = _FACT + """
+SELECT symbol, round(min((close - peak) / peak * 100), 1) AS max_drawdown_pct
+FROM (SELECT symbol, close, max(close) OVER (PARTITION BY symbol ORDER BY trade_date ROWS UNBOUNDED PRECEDING) AS peak
+      FROM fact) GROUP BY symbol"""
+
+VOLUME_ANOMALIES_SQL = _FACT + """
+SELECT symbol, trade_date, volume, volume_z,
+       CASE WHEN volume_z > 2 THEN 'HIGH_VOLUME_EVENT' ELSE 'LOW_VOLUME_EVENT' END AS event
+FROM (SELECT symbol, trade_date, volume,
+             round((volume - avg(volume) OVER w) / nullif(stddev_samp(volume) OVER w, 0), 2) AS volume_z
+      FROM fact WHERE volume IS NOT NULL WINDOW w AS (PARTITION BY symbol))
+WHERE volume_z > 2 OR volume_z < -2"""
+
+WITHIN_YEAR_RETURN_SQL = _FACT + """
+SELECT symbol, year, first_close, last_close,
+       round((CAST(last_close AS DECIMAL(18,6)) - CAST(first_close AS DECIMAL(18,6))) / CAST(first_close AS DECIMAL(18,6)) * 100, 2)
+         AS return_pct
+FROM (SELECT symbol, year(trade_date) AS year, arg_min(close, trade_date) AS first_close,
+             arg_max(close, trade_date) AS last_close FROM fact GROUP BY symbol, year(trade_date))"""
+
+CLOSE_RETURNS_SQL = "WITH " + STAGED_BARS_CTE + """
+SELECT * FROM (
+  SELECT symbol, trade_date, lag(trade_date) OVER w AS prev_date, close, lag(close) OVER w AS prev_close,
+         (close / lag(close) OVER w - 1) * 100 AS ret_pct
+  FROM staged WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)) WHERE prev_date IS NOT NULL"""
+
+LATEST_ROWS_SQL = _FACT + """
+SELECT symbol, trade_date, close, ma_7, ma_30, ma_90, pct_change FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS rn FROM fact) WHERE rn <= 90"""
+
+LARGEST_MOVES_SQL = _FACT + """
+SELECT symbol, rank_no, trade_date, pct_change, prev_close, day_change FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY abs(pct_change) DESC, trade_date) AS INTEGER) AS rank_no
+  FROM fact WHERE abs(pct_change) > 2) WHERE rank_no <= 15"""
