@@ -8,6 +8,8 @@ time, run id) comes from a manifest DataFrame joined on the file name.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,14 +111,25 @@ def load_header_csv(spark: SparkSession, root: str, manifest: DataFrame,
 def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Files under ``root`` (recursively) with size and modification time; contents are not read.
 
-    Hidden files, whose names start with a dot or underscore, are skipped.
+    The listing goes through the Hadoop file system of ``root``, as Spark's
+    own file index does, so zero-byte files are listed too (Spark's file
+    sources skip them).  Hidden files and folders, whose names start with a
+    dot or underscore, are left out.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return listing.select(
-        relative_name(spark, root, F.col("path")).alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified"),
-    )
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = fs.makeQualified(base).toString().rstrip("/") + "/"
+    rows = []
+    listing = fs.listFiles(base, True)
+    while listing.hasNext():
+        st = listing.next()
+        rel = st.getPath().toString()[len(prefix):]
+        if any(part.startswith((".", "_")) for part in rel.split("/")):
+            continue
+        modified = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None)
+        rows.append((rel, int(st.getLen()), modified))
+    return spark.createDataFrame(rows, "path string, size_bytes bigint, modified timestamp")
 
 
 def line_ingest(spark: SparkSession, root: str) -> DataFrame:
