@@ -57,7 +57,11 @@ class Layers:
 
 
 class RunLog:
-    """Step entries of one run, appended to the run-log table under one run id."""
+    """Step entries of one run, appended to the run-log table under one run id.
+
+    Entries are held until :meth:`flush`, which appends them in one write;
+    callers flush when a job finishes or fails.
+    """
 
     def __init__(self, spark: SparkSession, layers: Layers, table: str = "run_log", run_id: str | None = None):
         self.spark = spark
@@ -65,13 +69,19 @@ class RunLog:
         self.table = table
         self.run_id = run_id or str(uuid.uuid4())
         self.started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self._pending: list[tuple] = []
 
     def log(self, step_no: int, layer: str, step_name: str, object_name: str, rows_out: int | None,
             status: str, message: str | None = None, rows_in: int | None = None, rows_dropped: int | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = [(self.run_id, self.started, step_no, layer, step_name, object_name, rows_in, rows_out,
-                rows_dropped, status, message, now)]
-        self.layers.append(self.spark.createDataFrame(row, RUN_LOG_SCHEMA), self.table)
+        self._pending.append((self.run_id, self.started, step_no, layer, step_name, object_name, rows_in, rows_out,
+                              rows_dropped, status, message, now))
+
+    def flush(self) -> None:
+        """Append the held entries to the run-log table."""
+        if self._pending:
+            rows, self._pending = self._pending, []
+            self.layers.append(self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1), self.table)
 
     def step(self, step_no: int, layer: str, step_name: str, object_name: str, df: DataFrame,
              ok=lambda n: n > 0, message: str | None = None) -> int:
@@ -81,4 +91,5 @@ class RunLog:
         return n
 
     def entries(self) -> DataFrame:
+        self.flush()
         return self.layers.read(self.spark, self.table).filter(F.col("run_id") == self.run_id)

@@ -38,12 +38,18 @@ def _logged(step_no: int, layer: str, step_name: str, object_name: str, ok=lambd
         def inner(self):
             if fn.__name__ in self._built:
                 return self._built[fn.__name__]
+            self._depth += 1
             try:
                 df = fn(self)
                 self.run_log.step(step_no, layer, step_name, object_name, df, ok)
             except Exception as exc:
                 self.run_log.log(step_no, layer, step_name, object_name, None, "FAIL", str(exc)[:500])
+                self.run_log.flush()
                 raise
+            finally:
+                self._depth -= 1
+            if self._depth == 0:
+                self.run_log.flush()
             self._built[fn.__name__] = df
             return df
 
@@ -59,6 +65,7 @@ class MonthlyStudy:
         self.spark, self.folder, self.layers, self.a, self.b = spark, folder, layers, a, b
         self.run_log = RunLog(spark, layers)
         self._built: dict[str, DataFrame] = {}
+        self._depth = 0
 
     def raw(self) -> DataFrame:
         return tables.market_raw(self.spark, self.folder)

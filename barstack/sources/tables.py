@@ -35,11 +35,12 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, min_tasks: int | None = None) -> DataFrame:
     """The Parquet table ``name`` under ``folder``.
 
-    A table stored as few large row groups scans as few tasks, which would
-    leave the per-row text parsing downstream on one core.  When the scan
-    has fewer tasks than ``min_tasks`` (default: the cluster's parallelism),
-    the rows are spread round-robin first; a landing area of many files
-    scans in parallel already and is read as is.
+    A table stored as a few large row groups scans as a few tasks, which
+    would leave the per-row text parsing downstream on one core.  When the
+    scan has fewer tasks than ``min_tasks`` (default: the cluster's
+    parallelism) the rows are spread round-robin first; only the columns a
+    query needs are moved.  A landing area of many files already scans in
+    parallel and is read as is.
     """
     df = spark.read.parquet(table_path(folder, name))
     target = min_tasks or spark.sparkContext.defaultParallelism
