@@ -345,3 +345,58 @@ SELECT symbol, count(close) AS n, round(avg(CAST(close AS DECIMAL(18,6))), 2) AS
        round(min(close), 2) AS min, round(quantile_cont(close, 0.25), 2) AS q25, round(quantile_cont(close, 0.5), 2) AS q50,
        round(quantile_cont(close, 0.75), 2) AS q75, round(max(close), 2) AS max
 FROM staged GROUP BY symbol"""
+
+ANNUAL_PAIR_COMPARISON_SQL = _FACT + """
+SELECT year(a.trade_date) AS year, round(avg(CAST(a.close AS DECIMAL(18,6))), 2) AS a_avg_close,
+       round(avg(CAST(b.close AS DECIMAL(18,6))), 2) AS b_avg_close, round(avg(a.volume), 0) AS a_avg_volume,
+       round(avg(b.volume), 0) AS b_avg_volume
+FROM (SELECT * FROM fact WHERE symbol = 'GOLD') a LEFT JOIN (SELECT * FROM fact WHERE symbol = 'OIL') b USING (trade_date)
+GROUP BY year(a.trade_date)"""
+
+VOLUME_MOVE_TEST_SQL = _FACT + """, f AS (SELECT * FROM fact WHERE volume IS NOT NULL AND pct_change IS NOT NULL),
+p AS (SELECT symbol, quantile_cont(volume, 0.95) AS p95 FROM f GROUP BY symbol)
+SELECT f.symbol, CASE WHEN volume >= p95 THEN 'TOP_5PCT_VOLUME' ELSE 'NORMAL' END AS vol_bucket, count(*) AS days,
+       round(avg(abs(pct_change)), 3) AS avg_abs_move_pct
+FROM f JOIN p USING (symbol) GROUP BY ALL"""
+
+VOLATILITY_CLUSTERING_TEST_SQL = _FACT + """, r AS (
+  SELECT symbol, abs(pct_change) AS x, lag(abs(pct_change)) OVER (PARTITION BY symbol ORDER BY trade_date) AS xp
+  FROM fact WHERE pct_change IS NOT NULL),
+a AS (SELECT symbol, count(xp) AS n_pairs,
+             CASE WHEN count(xp) >= 2 AND var_samp(x) FILTER (WHERE xp IS NOT NULL) > 0 AND var_samp(xp) > 0
+                  THEN corr(x, xp) END AS r
+      FROM r GROUP BY symbol)
+SELECT symbol, n_pairs, round(r, 3) AS autocorr_lag1,
+       CASE WHEN r > 0.2 THEN 'VOLATILITY CLUSTERS - risk is persistent' WHEN r > 0.1 THEN 'MILD CLUSTERING'
+            ELSE 'NO CLUSTERING' END AS verdict
+FROM a"""
+
+INVERSE_LINK_TEST_SQL = _FACT + """, a AS (
+  SELECT symbol, count(*) AS n_days,
+         CASE WHEN count(*) >= 2 AND var_samp(close) > 0 AND var_samp(usd_index) > 0 THEN corr(close, usd_index) END AS r
+  FROM fact WHERE usd_index IS NOT NULL GROUP BY symbol)
+SELECT symbol, n_days, round(r, 3) AS level_corr,
+       CASE WHEN r < -0.5 THEN 'STRONG INVERSE - hypothesis supported' WHEN r < 0 THEN 'MILD INVERSE'
+            ELSE 'NO INVERSE RELATIONSHIP' END AS verdict
+FROM a"""
+
+SAFE_HAVEN_TEST_SQL = _FACT + """, g AS (
+  SELECT pct_change, sp500, lag(sp500) OVER (ORDER BY trade_date) AS prev FROM fact WHERE symbol = 'GOLD' AND sp500 IS NOT NULL),
+r AS (SELECT pct_change, CASE WHEN prev <> 0 THEN (sp500 - prev) * 100 / prev END AS sp_ret FROM g),
+w AS (SELECT * FROM r WHERE sp_ret <= (SELECT quantile_cont(sp_ret, 0.05) FROM r WHERE sp_ret IS NOT NULL))
+SELECT count(*) AS worst_days, round(avg(sp_ret), 2) AS avg_sp_return_pct, round(avg(pct_change), 3) AS avg_a_return_pct,
+       CASE WHEN avg(pct_change) > 0 THEN 'SAFE HAVEN BEHAVIOUR CONFIRMED' ELSE 'NO SAFE-HAVEN EFFECT' END AS verdict
+FROM w"""
+
+SYMBOL_RISK_PROFILE_SQL = _FACT + """, p AS (
+  SELECT *, max(close) OVER (PARTITION BY symbol ORDER BY trade_date ROWS UNBOUNDED PRECEDING) AS peak,
+         round((volume - avg(volume) OVER (PARTITION BY symbol))
+               / nullif(stddev_samp(volume) OVER (PARTITION BY symbol), 0), 2) AS vz
+  FROM fact)
+SELECT symbol, count(*) AS n_days, max(close) AS high_close, min(close) AS low_close,
+       round(avg(CAST(close AS DECIMAL(18,6))), 2) AS avg_close, round(stddev_samp(pct_change) * sqrt(252), 1) AS annual_vol_pct,
+       round(min((close - peak) / peak * 100), 1) AS max_drawdown_pct,
+       CASE WHEN count(pct_change) > 0
+            THEN round(100.0 * count(*) FILTER (WHERE abs(pct_change) > 2) / count(pct_change), 1) END AS big_move_pct,
+       count(*) FILTER (WHERE vz > 2) AS high_volume_events, count(*) FILTER (WHERE vz < -2) AS low_volume_events
+FROM p GROUP BY symbol"""

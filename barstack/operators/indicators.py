@@ -37,9 +37,9 @@ def indicator_monthly(obs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the monthly indicator roll-up.
-INDICATOR_MONTHLY_SQL = r"""
-WITH typed AS (
+# Reference SQL (DuckDB) for cleaned observations and the queries on them.
+OBSERVATIONS_CTE = r"""
+typed_obs AS (
   SELECT series,
          CASE WHEN regexp_matches(trim(obs_date), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
               THEN CAST(try_strptime(trim(obs_date), '%Y-%m-%d') AS DATE) END AS obs_date,
@@ -47,12 +47,22 @@ WITH typed AS (
               WHEN regexp_matches(trim(value), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(value) AS DOUBLE) END AS value,
          _loaded_at
   FROM indicator_raw
-), obs AS (
+),
+obs AS (
   SELECT series, obs_date, value FROM (
     SELECT *, row_number() OVER (PARTITION BY series, obs_date ORDER BY _loaded_at DESC, value DESC) AS rn
-    FROM typed WHERE obs_date IS NOT NULL AND value IS NOT NULL) WHERE rn = 1
-)
+    FROM typed_obs WHERE obs_date IS NOT NULL AND value IS NOT NULL) WHERE rn = 1
+)"""
+
+INDICATOR_MONTHLY_SQL = "WITH " + OBSERVATIONS_CTE + """
 SELECT series, date_trunc('month', obs_date)::DATE AS month_start, avg(value) AS avg_value,
        arg_max(value, obs_date) AS last_value, stddev_samp(value) AS sd_value, max(value) AS high_value,
        min(value) AS low_value, count(*) AS n_obs
 FROM obs GROUP BY ALL"""
+
+ZERO_AND_STALE_QUOTES_SQL = "WITH " + OBSERVATIONS_CTE + """, l AS (
+  SELECT series, value, value = lag(value) OVER (PARTITION BY series ORDER BY obs_date) AS same FROM obs)
+SELECT series, count(*) AS n, count(*) FILTER (WHERE value <= 0) AS non_positive, count(*) FILTER (WHERE value = 0) AS zeros,
+       count(*) FILTER (WHERE same) AS stale,
+       CASE WHEN count(*) >= 2 THEN count(*) FILTER (WHERE same) / (count(*) - 1) END AS stale_share
+FROM l GROUP BY series"""

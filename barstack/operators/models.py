@@ -61,7 +61,11 @@ def cluster_regimes(standardized: DataFrame, k: int = 3, starts: int = 10, seed:
 
     Clusters are renumbered by ascending centroid of the first feature; each
     row carries its cluster's size and feature means in original units.
+    Fewer months than clusters give an empty result.
     """
+    schema = "month_start date, cluster int, n_months bigint, " + ", ".join(f"mean_{n} double" for n, _, _ in FEATURES)
+    if standardized.count() < k:
+        return standardized.sparkSession.createDataFrame([], schema)
     assembler = VectorAssembler(inputCols=Z_COLUMNS, outputCol="features")
     data = assembler.transform(standardized).cache()
     best = None
@@ -91,6 +95,10 @@ def pca_projection(standardized: DataFrame, k: int = 2) -> DataFrame:
 
     Each component is signed so that its largest-magnitude loading is positive.
     """
+    if standardized.count() < 2:
+        schema = "month_start date, " + ", ".join(f"pc{j + 1} double" for j in range(k)) + ", " + ", ".join(
+            f"ratio{j + 1} double" for j in range(k))
+        return standardized.sparkSession.createDataFrame([], schema)
     data = VectorAssembler(inputCols=Z_COLUMNS, outputCol="features").transform(standardized)
     model = PCA(k=k, inputCol="features", outputCol="pcs").fit(data)
     loadings = model.pc.toArray()

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from barstack.functions.numeric import rounded
 from barstack.functions.stats import corr_over
-from barstack.operators.prices import monthly_price_stats
+from barstack.operators.indicators import OBSERVATIONS_CTE
+from barstack.operators.prices import CLEAN_PRICES_CTE, monthly_price_stats
 
 def _months() -> Window:
     """One row per month of a single pair: a bounded, single-partition series."""
@@ -171,7 +172,7 @@ def event_impact(events: DataFrame, clean: DataFrame, a: str = "GOLD", b: str =
 def annual_supply_vs_price(clean: DataFrame, annual: DataFrame, b: str = "OIL") -> DataFrame:
     """Annual mean close joined to annual production, with year-on-year changes."""
     yearly = clean.filter(F.col("symbol") == b).groupBy(F.year("trade_date").alias("year")).agg(
-        F.avg("close").cast("double").alias("avg_close")
+        F.avg(F.col("close").cast("double")).alias("avg_close")
     )
     w = Window.partitionBy(F.lit(0)).orderBy("year")
     j = yearly.join(annual.select("year", "production"), "year", "inner")
@@ -203,3 +204,24 @@ def volatility_distribution(clean: DataFrame) -> DataFrame:
         F.max(F.when(v <= hi, v)).alias("whisker_hi"),
         F.count_if((v < lo) | (v > hi)).alias("outliers"),
     )
+
+
+# Reference SQL (DuckDB) for the event windows and period overlap, on the cleaner's fragments.
+EVENT_IMPACT_SQL = "WITH " + CLEAN_PRICES_CTE + """, ev AS (SELECT DISTINCT event_date, event_type, description FROM market_events),
+a AS (SELECT trade_date, close::DOUBLE AS c FROM clean WHERE symbol = 'GOLD'),
+b AS (SELECT a.trade_date, o.close::DOUBLE AS c FROM a JOIN clean o ON o.symbol = 'OIL' AND o.trade_date = a.trade_date)
+SELECT e.event_date, e.event_type, e.description,
+       (SELECT avg(c) FROM a WHERE trade_date BETWEEN e.event_date - 30 AND e.event_date) AS a_avg_before,
+       (SELECT avg(c) FROM a WHERE trade_date BETWEEN e.event_date AND e.event_date + 30) AS a_avg_after,
+       (SELECT avg(c) FROM b WHERE trade_date BETWEEN e.event_date - 30 AND e.event_date) AS b_avg_before,
+       (SELECT avg(c) FROM b WHERE trade_date BETWEEN e.event_date AND e.event_date + 30) AS b_avg_after
+FROM ev e"""
+
+PERIOD_OVERLAP_SQL = "WITH " + CLEAN_PRICES_CTE + ", " + OBSERVATIONS_CTE + """,
+a AS (SELECT DISTINCT trade_date AS d FROM clean WHERE symbol = 'GOLD'),
+b AS (SELECT DISTINCT obs_date AS d FROM obs WHERE series = 'usd_broad'),
+dd AS (SELECT d FROM a INTERSECT SELECT d FROM b),
+mm AS (SELECT date_trunc('month', d)::DATE AS d FROM a INTERSECT SELECT date_trunc('month', d)::DATE FROM b)
+SELECT 'day' AS grain, count(*) AS shared, min(d) AS first_shared, max(d) AS last_shared FROM dd
+UNION ALL
+SELECT 'month', count(*), min(d), max(d) FROM mm"""

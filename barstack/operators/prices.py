@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barstack.functions.parsing import parse_trade_date, price_decimal, volume_number, volume_whole
-from barstack.operators.staging import latest_per_key
+from barstack.operators.staging import TRADE_DATE_SQL, latest_per_key
 
 CLEAN_PRICE_COLUMNS = ["symbol", "trade_date", "close", "volume", "_file_name", "_run_id"]
 
@@ -54,27 +54,20 @@ def flag_outliers(clean: DataFrame, z: float = 3.0) -> DataFrame:
 
 def monthly_price_stats(clean: DataFrame) -> DataFrame:
     """Mean close, volatility (deviation over mean) and summed volume per symbol and month."""
-    c = F.col("close")
+    c = F.col("close").cast("double")
     mean = F.avg(c)
     return clean.groupBy("symbol", F.trunc("trade_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("n_days"),
-        mean.cast("double").alias("avg_close"),
-        F.try_divide(F.stddev_samp(c.cast("double")), F.nullif(mean.cast("double"), F.lit(0.0))).alias("volatility"),
+        mean.alias("avg_close"),
+        F.try_divide(F.stddev_samp(c), F.nullif(mean, F.lit(0.0))).alias("volatility"),
         F.sum("volume").alias("total_volume"),
     )
 
 
-# Reference SQL (DuckDB) for the close-only cleaner.
-CLEAN_PRICES_SQL = r"""
-WITH typed AS (
-  SELECT symbol,
-         COALESCE(
-           CASE WHEN regexp_matches(trim(date), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
-                THEN CAST(try_strptime(trim(date), '%Y-%m-%d') AS DATE) END,
-           CASE WHEN regexp_matches(trim(date), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
-                THEN CAST(try_strptime(trim(date), '%d/%m/%Y') AS DATE) END,
-           CASE WHEN regexp_matches(trim(date), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
-                THEN CAST(try_strptime(trim(date), '%m/%d/%Y') AS DATE) END) AS trade_date,
+# Reference SQL (DuckDB) for the close-only cleaner and the queries on it.
+CLEAN_PRICES_CTE = r"""
+typed_prices AS (
+  SELECT symbol, """ + TRADE_DATE_SQL + r""" AS trade_date,
          CASE WHEN regexp_matches(replace(trim(close), ',', ''), '^[+-]?[0-9]+(\.[0-9]+)?$')
               THEN CAST(replace(trim(close), ',', '') AS DECIMAL(14,4)) END AS close,
          CASE WHEN regexp_matches(replace(trim(volume), ',', ''), '^([+-]?[0-9]+(\.[0-9]+)?)([KkMmBb]?)$')
@@ -84,8 +77,35 @@ WITH typed AS (
            AS volume,
          _file_name, _loaded_at, _run_id
   FROM market_raw
-)
-SELECT symbol, trade_date, close, volume, _file_name, _run_id FROM (
-  SELECT *, row_number() OVER (PARTITION BY symbol, trade_date
-                               ORDER BY _file_name DESC, _loaded_at DESC, close DESC, volume DESC NULLS LAST, _run_id DESC) AS rn
-  FROM typed WHERE trade_date IS NOT NULL AND close > 0) WHERE rn = 1"""
+),
+clean AS (
+  SELECT symbol, trade_date, close, volume, _file_name, _run_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_date
+                                 ORDER BY _file_name DESC, _loaded_at DESC, close DESC, volume DESC NULLS LAST,
+                                          _run_id DESC) AS rn
+    FROM typed_prices WHERE trade_date IS NOT NULL AND close > 0) WHERE rn = 1
+)"""
+
+CLEAN_PRICES_SQL = "WITH " + CLEAN_PRICES_CTE + "\nSELECT * FROM clean"
+
+FLAG_OUTLIERS_SQL = "WITH " + CLEAN_PRICES_CTE + """
+SELECT symbol, trade_date, close, volume,
+       coalesce(stddev_samp(close::DOUBLE) OVER w > 0
+                AND abs(close::DOUBLE - avg(close::DOUBLE) OVER w) > 3 * stddev_samp(close::DOUBLE) OVER w, false) AS is_outlier
+FROM clean WINDOW w AS (PARTITION BY symbol)"""
+
+MONTHLY_PRICE_STATS_SQL = "WITH " + CLEAN_PRICES_CTE + """
+SELECT symbol, date_trunc('month', trade_date)::DATE AS month_start, count(*) AS n_days, avg(close::DOUBLE) AS avg_close,
+       CASE WHEN avg(close) <> 0 THEN stddev_samp(close::DOUBLE) / avg(close::DOUBLE) END AS volatility,
+       sum(volume) AS total_volume
+FROM clean GROUP BY ALL"""
+
+NORMALIZE_DATES_SQL = "SELECT symbol, date, " + TRADE_DATE_SQL + " AS trade_date FROM market_raw"
+
+NORMALIZE_VOLUMES_SQL = r"""
+SELECT symbol, volume,
+       CASE WHEN regexp_matches(replace(trim(volume), ',', ''), '^([+-]?[0-9]+(\.[0-9]+)?)([KkMmBb]?)$')
+            THEN (CAST(regexp_extract(replace(trim(volume), ',', ''), '^([+-]?[0-9]+(\.[0-9]+)?)', 1) AS DECIMAL(28,10))
+                  * CASE upper(regexp_extract(replace(trim(volume), ',', ''), '([KkMmBb])$', 1))
+                      WHEN 'K' THEN 1000 WHEN 'M' THEN 1000000 WHEN 'B' THEN 1000000000 ELSE 1 END)::DOUBLE END AS volume_value
+FROM market_raw"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barstack.functions.parsing import PRICE_NULL_TOKENS, is_missing, is_plain_numeral, parse_trade_date, plain_double
 from barstack.functions.numeric import exact_avg, rounded
-from barstack.operators.staging import STAGED_BARS_CTE
+from barstack.operators.staging import STAGED_BARS_CTE, TRADE_DATE_SQL
 from barstack.sources.tables import COMPANION_COLUMNS
 
 QUALITY_LOG_COLUMNS = [
@@ -213,3 +213,33 @@ WHERE trade_date - prev_date > 5"""
 COVERAGE_CALENDAR_SQL = "WITH " + STAGED_BARS_CTE + """
 SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, CAST(month(trade_date) AS INTEGER) AS month, count(*) AS days
 FROM staged GROUP BY ALL"""
+
+SENTINEL_TO_NULL_SQL = "WITH " + STAGED_BARS_CTE + """
+SELECT symbol, trade_date, nullif(sp500, 0) AS sp500, nullif(dow_jones, 0) AS dow_jones, nullif(usd_index, 0) AS usd_index,
+       nullif(gold_etf, 0) AS gold_etf, nullif(oil_etf, 0) AS oil_etf
+FROM staged WHERE coalesce(sp500, dow_jones, usd_index, gold_etf, oil_etf) IS NOT NULL"""
+
+LAYER_ROW_COUNTS_SQL = "WITH " + STAGED_BARS_CTE + """
+SELECT 'RAW' AS layer, symbol, count(*) AS row_count FROM market_raw GROUP BY symbol
+UNION ALL SELECT 'STAGING', symbol, count(*) FROM staged GROUP BY symbol
+UNION ALL SELECT 'FACT', symbol, count(*) FROM staged GROUP BY symbol"""
+
+RAW_PROFILE_SQL = r"""
+SELECT symbol, count(*) AS total_rows, count(DISTINCT trim(date)) AS distinct_dates,
+       count(*) FILTER (WHERE trim(close) IS NULL OR trim(close) IN ('NULL','null','N/A','n/a','NaN','NA','.','')) AS missing_close,
+       count(*) FILTER (WHERE NOT (trim(close) IS NULL OR trim(close) IN ('NULL','null','N/A','n/a','NaN','NA','.',''))
+                        AND NOT regexp_matches(trim(close), '^[+-]?[0-9]+(\.[0-9]+)?$')) AS unparseable_close,
+       min(d) AS first_date, max(d) AS last_date
+FROM (SELECT *, """ + TRADE_DATE_SQL + r""" AS d FROM market_raw) GROUP BY symbol"""
+
+NULL_PROFILE_SQL = """
+WITH t AS (SELECT count(*) AS n, (SELECT count(*) FROM (SELECT DISTINCT * FROM market_raw)) AS d FROM market_raw)
+SELECT column_name, null_count, (SELECT n FROM t) AS total_rows, (SELECT n - d FROM t) AS duplicate_rows FROM (
+  UNPIVOT (SELECT count(*) - count(symbol) AS symbol, count(*) - count(date) AS date, count(*) - count(open) AS open,
+                  count(*) - count(high) AS high, count(*) - count(low) AS low, count(*) - count(close) AS close,
+                  count(*) - count(volume) AS volume, count(*) - count(sp500) AS sp500,
+                  count(*) - count(dow_jones) AS dow_jones, count(*) - count(usd_index) AS usd_index,
+                  count(*) - count(gold_etf) AS gold_etf, count(*) - count(oil_etf) AS oil_etf,
+                  count(*) - count(_file_name) AS _file_name, count(*) - count(_loaded_at) AS _loaded_at,
+                  count(*) - count(_run_id) AS _run_id FROM market_raw)
+  ON COLUMNS(*) INTO NAME column_name VALUE null_count)"""

@@ -261,3 +261,62 @@ LARGEST_MOVES_SQL = _FACT + """
 SELECT symbol, rank_no, trade_date, pct_change, prev_close, day_change FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY abs(pct_change) DESC, trade_date) AS INTEGER) AS rank_no
   FROM fact WHERE abs(pct_change) > 2) WHERE rank_no <= 15"""
+
+YEAR_END_RETURN_SQL = "WITH " + STAGED_BARS_CTE + """, e AS (
+  SELECT symbol, year(trade_date) AS year, arg_max(close, trade_date) AS year_end_close FROM staged GROUP BY ALL),
+l AS (SELECT *, lag(year_end_close) OVER (PARTITION BY symbol ORDER BY year) AS prev FROM e)
+SELECT symbol, year, year_end_close,
+       round((CAST(year_end_close AS DECIMAL(18,6)) / CAST(prev AS DECIMAL(18,6)) - 1) * 100, 1) AS return_pct
+FROM l WHERE prev IS NOT NULL"""
+
+SMOOTHED_VOLUME_SQL = "WITH " + STAGED_BARS_CTE + """
+SELECT symbol, trade_date,
+       CASE WHEN count(volume) OVER w = 21 THEN avg(volume) OVER w / 1000 END AS volume_k_21
+FROM staged WHERE volume IS NOT NULL
+WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW)"""
+
+MONTHLY_SEASONALITY_SQL = "WITH " + STAGED_BARS_CTE + """, r AS (
+  SELECT symbol, trade_date, (close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1) * 100 AS ret_pct
+  FROM staged)
+SELECT symbol, CAST(month(trade_date) AS INTEGER) AS month, count(*) AS n_returns, avg(ret_pct) * 21 AS monthly_pct
+FROM r WHERE ret_pct IS NOT NULL GROUP BY ALL"""
+
+PERIOD_VOLUME_SHIFT_SQL = "WITH " + STAGED_BARS_CTE + """, a AS (
+  SELECT symbol, avg(volume) FILTER (WHERE trade_date < DATE '2014-07-01') AS b,
+         avg(volume) FILTER (WHERE trade_date >= DATE '2014-07-01' AND trade_date < DATE '2016-01-01') AS d
+  FROM staged WHERE volume IS NOT NULL GROUP BY symbol)
+SELECT symbol, b AS before_avg, d AS during_avg, CASE WHEN b <> 0 THEN (d / b - 1) * 100 END AS change_pct FROM a"""
+
+TOP_VOLUME_DAYS_SQL = _FACT + """, anomalies AS (
+  SELECT symbol, trade_date, volume, volume_z,
+         CASE WHEN volume_z > 2 THEN 'HIGH_VOLUME_EVENT' ELSE 'LOW_VOLUME_EVENT' END AS event
+  FROM (SELECT symbol, trade_date, volume,
+               round((volume - avg(volume) OVER w) / nullif(stddev_samp(volume) OVER w, 0), 2) AS volume_z
+        FROM fact WHERE volume IS NOT NULL WINDOW w AS (PARTITION BY symbol))
+  WHERE volume_z > 2 OR volume_z < -2)
+SELECT symbol, rank_no, trade_date, volume, volume_z FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY volume DESC, trade_date) AS INTEGER) AS rank_no
+  FROM anomalies WHERE event = 'HIGH_VOLUME_EVENT') WHERE rank_no <= 10"""
+
+BEST_WORST_DAYS_SQL = _FACT + """
+SELECT symbol, 'close' AS measure, 'max' AS extreme, arg_max(trade_date, (close, -epoch(trade_date))) AS trade_date,
+       max(close) AS value FROM fact GROUP BY symbol
+UNION ALL
+SELECT symbol, 'close', 'min', arg_min(trade_date, (close, epoch(trade_date))), min(close) FROM fact GROUP BY symbol
+UNION ALL
+SELECT symbol, 'pct_change', 'max', arg_max(trade_date, (pct_change, -epoch(trade_date))) FILTER (WHERE pct_change IS NOT NULL),
+       max(pct_change) FROM fact GROUP BY symbol
+UNION ALL
+SELECT symbol, 'pct_change', 'min', arg_min(trade_date, (pct_change, epoch(trade_date))) FILTER (WHERE pct_change IS NOT NULL),
+       min(pct_change) FROM fact GROUP BY symbol"""
+
+MA_CROSS_SIGNALS_SQL = _FACT + """, m AS (
+  SELECT symbol, trade_date, close, ma_7, ma_30,
+         avg(CAST(close AS DECIMAL(18,6))) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS f,
+         avg(CAST(close AS DECIMAL(18,6))) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS s
+  FROM fact),
+l AS (SELECT *, lag(f) OVER (PARTITION BY symbol ORDER BY trade_date) AS pf,
+             lag(s) OVER (PARTITION BY symbol ORDER BY trade_date) AS ps FROM m)
+SELECT symbol, trade_date, close, ma_7, ma_30,
+       CASE WHEN pf <= ps AND f > s THEN 'GOLDEN_CROSS (bullish)' ELSE 'DEATH_CROSS (bearish)' END AS signal
+FROM l WHERE (pf <= ps AND f > s) OR (pf >= ps AND f < s)"""

@@ -81,16 +81,18 @@ def staged_bars(raw: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) for the staged bars, as CTE fragments so that
 # queries built on the staged table can reuse them.
-TYPED_BARS_CTE = r"""
-typed_bars AS (
-  SELECT symbol,
-         COALESCE(
+TRADE_DATE_SQL = r"""COALESCE(
            CASE WHEN regexp_matches(trim(date), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
                 THEN CAST(try_strptime(trim(date), '%Y-%m-%d') AS DATE) END,
            CASE WHEN regexp_matches(trim(date), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
                 THEN CAST(try_strptime(trim(date), '%d/%m/%Y') AS DATE) END,
            CASE WHEN regexp_matches(trim(date), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
-                THEN CAST(try_strptime(trim(date), '%m/%d/%Y') AS DATE) END) AS trade_date,
+                THEN CAST(try_strptime(trim(date), '%m/%d/%Y') AS DATE) END)"""
+
+TYPED_BARS_CTE = r"""
+typed_bars AS (
+  SELECT symbol,
+         """ + TRADE_DATE_SQL + r""" AS trade_date,
          CASE WHEN regexp_matches(trim(open), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(open) AS DOUBLE) END AS open,
          CASE WHEN regexp_matches(trim(high), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(high) AS DOUBLE) END AS high,
          CASE WHEN regexp_matches(trim(low), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(low) AS DOUBLE) END AS low,
