@@ -225,3 +225,59 @@ mm AS (SELECT date_trunc('month', d)::DATE AS d FROM a INTERSECT SELECT date_tru
 SELECT 'day' AS grain, count(*) AS shared, min(d) AS first_shared, max(d) AS last_shared FROM dd
 UNION ALL
 SELECT 'month', count(*), min(d), max(d) FROM mm"""
+
+# Reference SQL (DuckDB) for the monthly fact and signals of the GOLD/OIL pair.
+# Production comes from the exports and has its own reference in the tests, so it is left out here.
+MONTHLY_FACT_CTE = CLEAN_PRICES_CTE + ", " + OBSERVATIONS_CTE + """,
+ms AS (
+  SELECT symbol, date_trunc('month', trade_date)::DATE AS month_start, avg(close::DOUBLE) AS avg_close,
+         CASE WHEN avg(close) <> 0 THEN stddev_samp(close::DOUBLE) / avg(close::DOUBLE) END AS volatility,
+         sum(volume) AS total_volume
+  FROM clean WHERE symbol IN ('GOLD', 'OIL') GROUP BY ALL),
+im AS (
+  SELECT series, date_trunc('month', obs_date)::DATE AS month_start, avg(value) AS avg_value,
+         arg_max(value, obs_date) AS last_value, stddev_samp(value) AS sd_value, max(value) AS high_value, min(value) AS low_value
+  FROM obs GROUP BY ALL),
+firsts AS (
+  SELECT min(month_start) AS f FROM ms WHERE symbol = 'GOLD' UNION ALL SELECT min(month_start) FROM ms WHERE symbol = 'OIL'
+  UNION ALL SELECT min(month_start) FROM im WHERE series = 'usd_broad' UNION ALL SELECT min(month_start) FROM im WHERE series = 'vol_index'),
+fl AS (SELECT CASE WHEN count(f) = 4 THEN max(f) END AS floor FROM firsts),
+monthly AS (
+  SELECT a.month_start, a.avg_close AS a_avg_close, a.volatility AS a_volatility, a.total_volume AS a_volume,
+         b.avg_close AS b_avg_close, b.volatility AS b_volatility, b.total_volume AS b_volume,
+         u.avg_value AS usd, c.last_value AS cpi, v.avg_value AS vix, v.sd_value AS vix_vol_of_vol,
+         v.high_value AS vix_high, v.low_value AS vix_low,
+         coalesce(a.month_start >= (SELECT floor FROM fl) AND u.avg_value IS NOT NULL AND v.avg_value IS NOT NULL, false)
+           AS in_overlap
+  FROM (SELECT * FROM ms WHERE symbol = 'GOLD') a JOIN (SELECT * FROM ms WHERE symbol = 'OIL') b USING (month_start)
+  LEFT JOIN (SELECT * FROM im WHERE series = 'usd_broad') u USING (month_start)
+  LEFT JOIN (SELECT * FROM im WHERE series = 'cpi_all') c USING (month_start)
+  LEFT JOIN (SELECT * FROM im WHERE series = 'vol_index') v USING (month_start))"""
+
+MONTHLY_FACT_SQL = "WITH " + MONTHLY_FACT_CTE + "\nSELECT * FROM monthly"
+
+MARKET_SIGNALS_SQL = "WITH " + MONTHLY_FACT_CTE + """,
+d AS (
+  SELECT month_start, a_avg_close, b_avg_close, usd, cpi, vix, in_overlap,
+         CASE WHEN lag(a_avg_close) OVER w <> 0 THEN 100 * (a_avg_close - lag(a_avg_close) OVER w) / lag(a_avg_close) OVER w END
+           AS a_return_pct,
+         CASE WHEN lag(b_avg_close) OVER w <> 0 THEN 100 * (b_avg_close - lag(b_avg_close) OVER w) / lag(b_avg_close) OVER w END
+           AS b_return_pct,
+         CASE WHEN lag(usd) OVER w <> 0 THEN 100 * (usd - lag(usd) OVER w) / lag(usd) OVER w END AS usd_change_pct,
+         vix - lag(vix) OVER w AS vix_change,
+         CASE WHEN lag(cpi, 12) OVER w <> 0 THEN 100 * (cpi - lag(cpi, 12) OVER w) / lag(cpi, 12) OVER w END AS inflation_yoy_pct,
+         CASE WHEN vix >= 25 THEN 'stressed' WHEN vix < 17 THEN 'calm' ELSE 'neutral' END AS vix_regime
+  FROM monthly WINDOW w AS (ORDER BY month_start)),
+r AS (
+  SELECT month_start,
+         covar_pop(a_avg_close, b_avg_close) OVER f AS cab, stddev_pop(a_avg_close) OVER f AS sa,
+         stddev_pop(b_avg_close) OVER f AS sb,
+         covar_pop(a_avg_close, usd) OVER f AS cau, stddev_pop(a_avg_close) FILTER (WHERE usd IS NOT NULL) OVER f AS sau,
+         stddev_pop(usd) OVER f AS su,
+         covar_pop(a_avg_close, vix) OVER f AS cav, stddev_pop(a_avg_close) FILTER (WHERE vix IS NOT NULL) OVER f AS sav,
+         stddev_pop(vix) OVER f AS sv
+  FROM monthly WHERE in_overlap WINDOW f AS (ORDER BY month_start ROWS BETWEEN 11 PRECEDING AND CURRENT ROW))
+SELECT d.*, CASE WHEN sa * sb > 0 THEN cab / (sa * sb) END AS corr_ab_12m,
+       CASE WHEN sau * su > 0 THEN cau / (sau * su) END AS corr_a_usd_12m,
+       CASE WHEN sav * sv > 0 THEN cav / (sav * sv) END AS corr_a_vix_12m
+FROM d LEFT JOIN r USING (month_start)"""

@@ -100,3 +100,36 @@ def test_outside_calendar_has_null_attributes(spark):
     raw = _raw(spark, [{"date": "2020-01-02"}])
     row = market_fact(staged_bars(raw)).collect()[0]
     assert row.year is None and row.year_month is None and row.daily_range == 2.0
+
+
+def test_quality_checks_grade_each_rule(spark):
+    from barstack.operators.quality import raw_quality_checks
+
+    raw = _raw(spark, [
+        {"date": "2015-01-01"},
+        {"date": "2015-01-01", "close": "12"},
+        {"date": None},
+        {"date": "  "},
+        {"date": "2015-01-03", "close": "-2", "volume": None},
+        {"date": "2015-01-04", "close": "abc"},
+        {"date": "2015-01-05", "low": "12", "high": "11"},
+    ])
+    out = {r.check_name: r for r in raw_quality_checks(raw, "2020-01-01 00:00:00").collect()}
+    assert out["TOTAL_ROW_COUNT"].issue_count == 0 and out["TOTAL_ROW_COUNT"].total_rows == 7
+    assert (out["NULL_OR_BLANK_DATE"].issue_count, out["NULL_OR_BLANK_DATE"].severity) == (2, "HIGH")
+    assert out["DUPLICATE_DATES"].issue_count == 1
+    assert (out["NULL_PRICE_OR_VOLUME"].issue_count, out["NULL_PRICE_OR_VOLUME"].severity) == (1, "MEDIUM")
+    assert out["NON_POSITIVE_CLOSE_PRICE"].issue_count == 1
+    # Close above high (row 2), close below low (row 5) and low above high (row 7).
+    assert (out["OHLC_LOGIC_VIOLATION"].issue_count, out["OHLC_LOGIC_VIOLATION"].severity) == (3, "HIGH")
+    assert out["NULL_OR_BLANK_DATE"].pct_affected == 28.57
+    assert len({r.check_id for r in out.values()}) == 6
+
+
+def test_ohlc_without_low_above_high_is_low_severity(spark):
+    from barstack.operators.quality import raw_quality_checks
+
+    raw = _raw(spark, [{"date": "2015-01-01", "close": "12"}])
+    out = {r.check_name: r for r in raw_quality_checks(raw, "2020-01-01 00:00:00").collect()}
+    assert (out["OHLC_LOGIC_VIOLATION"].issue_count, out["OHLC_LOGIC_VIOLATION"].severity) == (1, "LOW")
+    assert out["DUPLICATE_DATES"].severity == "LOW"
