@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barstack.functions.numeric import rounded
-from barstack.functions.stats import corr, two_sided_p, verdict
+from barstack.functions.stats import corr, t_two_sided_p_udf, two_sided_p, verdict
 
 TEST_COLUMNS = ["n_a", "n_b", "effect", "test_statistic", "p_value", "verdict_95"]
 
@@ -28,12 +28,22 @@ def welch_aggregates(y: Column, in_a: Column, in_b: Column) -> list[Column]:
     ]
 
 
-def welch_statistics() -> dict[str, Column]:
-    """Effect, t, two-sided normal p and verdict from :func:`welch_aggregates` columns."""
+def welch_statistics(dist: str = "normal") -> dict[str, Column]:
+    """Effect, t, two-sided p and verdict from :func:`welch_aggregates` columns.
+
+    ``dist="normal"`` takes p from the standard normal; ``dist="t"`` from
+    Student's t with Welch-Satterthwaite degrees of freedom (an Arrow UDF on
+    the aggregated rows).
+    """
     effect = F.col("_ma") - F.col("_mb")
-    se = F.sqrt(F.col("_va") / F.col("_na") + F.col("_vb") / F.col("_nb"))
+    qa, qb = F.col("_va") / F.col("_na"), F.col("_vb") / F.col("_nb")
+    se = F.sqrt(qa + qb)
     t = F.when((F.col("_na") >= 2) & (F.col("_nb") >= 2), F.try_divide(effect, F.nullif(se, F.lit(0.0))))
-    p = two_sided_p(t)
+    if dist == "t":
+        dof = F.try_divide((qa + qb) * (qa + qb), qa * qa / (F.col("_na") - 1) + qb * qb / (F.col("_nb") - 1))
+        p = t_two_sided_p_udf(t, dof)
+    else:
+        p = two_sided_p(t)
     return {
         "n_a": F.col("_na"), "n_b": F.col("_nb"),
         "effect": rounded(effect, 4), "test_statistic": rounded(t, 4), "p_value": rounded(p, 4),
@@ -41,10 +51,10 @@ def welch_statistics() -> dict[str, Column]:
     }
 
 
-def welch_test(df: DataFrame, keys: list[str], y: Column, in_a: Column, in_b: Column) -> DataFrame:
+def welch_test(df: DataFrame, keys: list[str], y: Column, in_a: Column, in_b: Column, dist: str = "normal") -> DataFrame:
     """Two-sample Welch test of ``y`` between two row groups, per key."""
     rows = df.filter(y.isNotNull())
-    stats = welch_statistics()
+    stats = welch_statistics(dist)
     return rows.groupBy(*keys).agg(*welch_aggregates(y, in_a, in_b)).select(
         *keys, *[stats[c].alias(c) for c in TEST_COLUMNS]
     )
@@ -57,13 +67,16 @@ def slope_aggregates(y: Column, x: Column) -> list[Column]:
     return [F.count(py).alias("_n"), F.regr_slope(py, px).alias("_slope"), corr(px, py).alias("_r")]
 
 
-def slope_statistics() -> dict[str, Column]:
-    """Slope, correlation-based t, two-sided normal p and verdict from :func:`slope_aggregates`."""
+def slope_statistics(dist: str = "normal") -> dict[str, Column]:
+    """Slope, correlation-based t, two-sided p and verdict from :func:`slope_aggregates`.
+
+    ``dist="t"`` takes p from Student's t with ``n - 2`` degrees of freedom.
+    """
     r, n = F.col("_r"), F.col("_n")
     # A perfect fit computes to |r| a few ulps below 1; treat that as exactly 1.
     ok = (n >= 3) & r.isNotNull() & (F.abs(r) < 1 - 1e-12)
     t = F.when(ok, r * F.sqrt((n - 2) / (1 - r * r)))
-    p = two_sided_p(t)
+    p = t_two_sided_p_udf(t, (n - 2).cast("double")) if dist == "t" else two_sided_p(t)
     return {
         "n": n,
         "slope": rounded(F.when(ok, F.col("_slope")), 4),
@@ -72,9 +85,9 @@ def slope_statistics() -> dict[str, Column]:
     }
 
 
-def slope_test(df: DataFrame, keys: list[str], y: Column, x: Column) -> DataFrame:
+def slope_test(df: DataFrame, keys: list[str], y: Column, x: Column, dist: str = "normal") -> DataFrame:
     """Least-squares slope of ``y`` on ``x`` per key, with a correlation t test."""
-    stats = slope_statistics()
+    stats = slope_statistics(dist)
     cols = ["n", "slope", "test_statistic", "p_value", "verdict_95"]
     return df.groupBy(*keys).agg(*slope_aggregates(y, x)).select(*keys, *[stats[c].alias(c) for c in cols])
 

@@ -135,3 +135,21 @@ def test_approx_quartiles_within_rank_error(spark, small):
         for p, q in ((0.25, approx[s].q25), (0.5, approx[s].q50), (0.75, approx[s].q75)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == q]
             assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_student_t_option_gives_larger_p_for_small_groups(spark):
+    from barstack.functions.stats import t_cdf
+
+    rows = [("k", v, "a") for v in (1.0, 2.0, 3.5)] + [("k", v, "b") for v in (4.0, 5.5, 6.0, 7.0)]
+    df = spark.createDataFrame(rows, "k string, y double, g string")
+    a, b = F.col("g") == "a", F.col("g") == "b"
+    normal = hy.welch_test(df, ["k"], F.col("y"), a, b).collect()[0]
+    student = hy.welch_test(df, ["k"], F.col("y"), a, b, dist="t").collect()[0]
+    assert student.p_value > normal.p_value
+    ya, yb = [1.0, 2.0, 3.5], [4.0, 5.5, 6.0, 7.0]
+    ma, mb = sum(ya) / 3, sum(yb) / 4
+    qa = sum((x - ma) ** 2 for x in ya) / 2 / 3
+    qb = sum((x - mb) ** 2 for x in yb) / 3 / 4
+    t = (ma - mb) / (qa + qb) ** 0.5
+    dof = (qa + qb) ** 2 / (qa * qa / 2 + qb * qb / 3)
+    assert abs(student.p_value - round(2 * t_cdf(-abs(t), dof), 4)) < 1e-4
