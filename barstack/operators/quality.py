@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from barstack.functions.parsing import PRICE_NULL_TOKENS, is_missing, is_plain_numeral, parse_trade_date, plain_double
 from barstack.functions.numeric import exact_avg, rounded
+from barstack.operators.indicators import OBSERVATIONS_CTE
+from barstack.operators.prices import CLEAN_PRICES_CTE
 from barstack.operators.staging import STAGED_BARS_CTE, TRADE_DATE_SQL
 from barstack.sources.tables import COMPANION_COLUMNS
 
@@ -243,3 +245,25 @@ SELECT column_name, null_count, (SELECT n FROM t) AS total_rows, (SELECT n - d F
                   count(*) - count(_file_name) AS _file_name, count(*) - count(_loaded_at) AS _loaded_at,
                   count(*) - count(_run_id) AS _run_id FROM market_raw)
   ON COLUMNS(*) INTO NAME column_name VALUE null_count)"""
+
+QUALITY_REPORT_SQL = "WITH " + CLEAN_PRICES_CTE + """,
+f AS (SELECT symbol, trade_date,
+             coalesce(stddev_samp(close::DOUBLE) OVER w > 0
+                      AND abs(close::DOUBLE - avg(close::DOUBLE) OVER w) > 3 * stddev_samp(close::DOUBLE) OVER w, false)
+               AS is_outlier
+      FROM clean WINDOW w AS (PARTITION BY symbol)),
+r AS (SELECT symbol, count(*) AS raw_rows,
+             count(*) FILTER (WHERE trim(close) IS NULL OR trim(close) IN ('NULL','null','N/A','n/a','NaN','NA','.','')) AS miss
+      FROM market_raw GROUP BY symbol),
+c AS (SELECT symbol, count(*) AS clean_rows, count(*) FILTER (WHERE is_outlier) AS outliers,
+             min(trade_date) AS first_date, max(trade_date) AS last_date FROM f GROUP BY symbol)
+SELECT r.symbol, raw_rows, coalesce(clean_rows, 0) AS clean_rows, raw_rows - coalesce(clean_rows, 0) AS dropped_rows,
+       coalesce(outliers, 0) AS outliers, first_date, last_date, round(100.0 * miss / raw_rows, 2) AS missing_pct
+FROM r LEFT JOIN c USING (symbol)"""
+
+SERIES_COVERAGE_SQL = "WITH " + STAGED_BARS_CTE + ", " + OBSERVATIONS_CTE + """
+SELECT 'bars' AS source, symbol AS series, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS n_obs,
+       round(avg(CAST(close AS DECIMAL(18,6))), 2) AS avg_value FROM staged GROUP BY symbol
+UNION ALL
+SELECT 'indicator', series, min(obs_date), max(obs_date), count(*), round(avg(CAST(value AS DECIMAL(18,6))), 2)
+FROM obs GROUP BY series"""

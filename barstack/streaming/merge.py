@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barstack.operators.staging import BAR_COLUMNS, staged_bars, typed_bars, valid_bars
+from barstack.operators.fact import FACT_CTE
+from barstack.operators.staging import BAR_COLUMNS, STAGED_BARS_CTE, TYPED_BARS_CTE, staged_bars, typed_bars, valid_bars
 from barstack.sources.tables import COMPANION_COLUMNS
 
 KEYS = ["symbol", "trade_date"]
@@ -84,3 +85,50 @@ def snapshot_as_of(history: list[DataFrame], as_of: str) -> DataFrame:
         raw = raw.unionByName(more)
     cut = raw.filter(F.col("_loaded_at") <= F.to_timestamp_ntz(F.lit(as_of)))
     return staged_bars(cut)
+
+
+def _staged_from(source: str, typed: str, staged: str) -> str:
+    """The staged-bar fragments over another raw relation, under new names."""
+    return (
+        STAGED_BARS_CTE.replace("FROM market_raw", f"FROM {source}")
+        .replace("typed_bars", typed)
+        .replace("staged AS (", f"{staged} AS (")
+    )
+
+
+# Reference SQL (DuckDB): the merge as a full outer join of staged bars and staged corrections.
+MERGED_CTE = STAGED_BARS_CTE + ", " + _staged_from("market_updates", "typed_changes", "changes") + """,
+merged AS (
+  SELECT coalesce(t.symbol, c.symbol) AS symbol, coalesce(t.trade_date, c.trade_date) AS trade_date,
+         CASE WHEN c.symbol IS NOT NULL THEN c.open ELSE t.open END AS open,
+         CASE WHEN c.symbol IS NOT NULL THEN c.high ELSE t.high END AS high,
+         CASE WHEN c.symbol IS NOT NULL THEN c.low ELSE t.low END AS low,
+         CASE WHEN c.symbol IS NOT NULL THEN c.close ELSE t.close END AS close,
+         CASE WHEN c.symbol IS NOT NULL THEN c.volume ELSE t.volume END AS volume,
+         CASE WHEN t.symbol IS NOT NULL THEN t.sp500 ELSE c.sp500 END AS sp500,
+         CASE WHEN t.symbol IS NOT NULL THEN t.dow_jones ELSE c.dow_jones END AS dow_jones,
+         CASE WHEN t.symbol IS NOT NULL THEN t.usd_index ELSE c.usd_index END AS usd_index,
+         CASE WHEN t.symbol IS NOT NULL THEN t.gold_etf ELSE c.gold_etf END AS gold_etf,
+         CASE WHEN t.symbol IS NOT NULL THEN t.oil_etf ELSE c.oil_etf END AS oil_etf,
+         CASE WHEN t.symbol IS NOT NULL THEN t._file_name ELSE c._file_name END AS _file_name,
+         CASE WHEN c.symbol IS NOT NULL THEN c._loaded_at ELSE t._loaded_at END AS _loaded_at
+  FROM staged t FULL OUTER JOIN changes c ON t.symbol = c.symbol AND t.trade_date = c.trade_date
+)"""
+
+UPSERT_BARS_SQL = "WITH " + MERGED_CTE + "\nSELECT * FROM merged"
+
+SNAPSHOT_AS_OF_SQL = "WITH " + STAGED_BARS_CTE.replace(
+    "FROM market_raw",
+    "FROM (SELECT * FROM market_raw UNION ALL BY NAME SELECT * FROM market_updates) h "
+    "WHERE h._loaded_at <= TIMESTAMP '2016-06-30 00:00:00'",
+) + """
+SELECT symbol, trade_date, open, high, low, close, volume, _file_name, _loaded_at FROM staged"""
+
+STREAM_CLEAN_APPEND_SQL = "WITH " + TYPED_BARS_CTE + """
+SELECT * FROM typed_bars
+WHERE trade_date IS NOT NULL AND close > 0 AND low IS NOT NULL AND high IS NOT NULL AND low <= high"""
+
+STREAM_REFRESH_SQL = "WITH " + MERGED_CTE + FACT_CTE[len(STAGED_BARS_CTE):].replace("FROM staged) s", "FROM merged) s") + """
+SELECT symbol, trade_date, open, high, low, close, volume, year, quarter, month, month_name, year_quarter, year_month,
+       is_weekday, daily_range, pct_change, ma_7, ma_30, ma_90, prev_close, day_change, volatility_7
+FROM fact"""
