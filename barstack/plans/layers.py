@@ -11,7 +11,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +49,16 @@ class Layers:
     def write(self, df: DataFrame, name: str) -> DataFrame:
         return publish(df, self.path(name), "overwrite")
 
+    def write_counted(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
+        """Write ``df`` and return the table read back with its row count.
+
+        The count is observed while the rows are written, so it costs no
+        second pass over the data.
+        """
+        seen = Observation(f"rows_{name}")
+        table = publish(df.observe(seen, F.count(F.lit(1)).alias("n")), self.path(name), "overwrite")
+        return table, int(seen.get["n"])
+
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
@@ -84,9 +94,9 @@ class RunLog:
             self.layers.append(self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1), self.table)
 
     def step(self, step_no: int, layer: str, step_name: str, object_name: str, df: DataFrame,
-             ok=lambda n: n > 0, message: str | None = None) -> int:
-        """Count a written stage's rows and log it ``OK`` or ``WARN`` by ``ok``."""
-        n = df.count()
+             ok=lambda n: n > 0, message: str | None = None, rows: int | None = None) -> int:
+        """Log a stage's row count (counted unless given) as ``OK`` or ``WARN`` by ``ok``."""
+        n = df.count() if rows is None else rows
         self.log(step_no, layer, step_name, object_name, n, "OK" if ok(n) else "WARN", message)
         return n
 

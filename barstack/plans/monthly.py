@@ -41,7 +41,7 @@ def _logged(step_no: int, layer: str, step_name: str, object_name: str, ok=lambd
             self._depth += 1
             try:
                 df = fn(self)
-                self.run_log.step(step_no, layer, step_name, object_name, df, ok)
+                self.run_log.step(step_no, layer, step_name, object_name, df, ok, rows=self._counts.get(fn.__name__))
             except Exception as exc:
                 self.run_log.log(step_no, layer, step_name, object_name, None, "FAIL", str(exc)[:500])
                 self.run_log.flush()
@@ -65,8 +65,14 @@ class MonthlyStudy:
         self.spark, self.folder, self.layers, self.a, self.b = spark, folder, layers, a, b
         self.run_log = RunLog(spark, layers)
         self._built: dict[str, DataFrame] = {}
+        self._counts: dict[str, int] = {}
         self._depth = 0
 
+    def _write(self, step: str, df: DataFrame, name: str) -> DataFrame:
+        """Write a layer, keeping the row count observed during the write for the step's log entry."""
+        table, self._counts[step] = self.layers.write_counted(df, name)
+        return table
+
     def raw(self) -> DataFrame:
         return tables.market_raw(self.spark, self.folder)
 
@@ -78,7 +84,7 @@ class MonthlyStudy:
     def production_monthly(self) -> DataFrame:
         lines = tables.production_lines(self.spark, self.folder)
         annual = self.layers.write(prod.annual_production(lines), "production_annual")
-        return self.layers.write(prod.annual_to_monthly(annual), "production_monthly")
+        return self._write("production_monthly", prod.annual_to_monthly(annual), "production_monthly")
 
     def production_annual(self) -> DataFrame:
         self.production_monthly()
@@ -86,24 +92,24 @@ class MonthlyStudy:
 
     @_logged(3, "RAW", "profile_raw", "RAW.PROFILE", ok=lambda n: True)
     def profile(self) -> DataFrame:
-        return self.layers.write(qa.raw_profile(self.raw()), "raw_profile")
+        return self._write("profile", qa.raw_profile(self.raw()), "raw_profile")
 
     @_logged(4, "CLEAN", "clean_prices", "CLEAN.PRICES")
     def clean_prices(self) -> DataFrame:
-        return self.layers.write(px.clean_prices(self.raw()), "clean_prices")
+        return self._write("clean_prices", px.clean_prices(self.raw()), "clean_prices")
 
     def observations(self) -> DataFrame:
         return clean_indicator(tables.indicator_raw(self.spark, self.folder))
 
     @_logged(4, "CLEAN", "indicator_monthly", "CLEAN.INDICATORS_MONTHLY")
     def indicators(self) -> DataFrame:
-        return self.layers.write(indicator_monthly(self.observations()), "indicators_monthly")
+        return self._write("indicators", indicator_monthly(self.observations()), "indicators_monthly")
 
     @_logged(5, "ANALYTICS", "monthly_market_fact", "ANALYTICS.MONTHLY_FACT",
              ok=lambda n: True)
     def monthly_fact(self) -> DataFrame:
         fact = mo.monthly_market_fact(self.clean_prices(), self.indicators(), self.production_monthly(), self.a, self.b)
-        return self.layers.write(fact, "monthly_fact")
+        return self._write("monthly_fact", fact, "monthly_fact")
 
     def overlap_months(self) -> int:
         return self.monthly_fact().filter("in_overlap").count()
@@ -113,7 +119,7 @@ class MonthlyStudy:
         n = self.overlap_months()
         self.run_log.log(5, "ANALYTICS", "overlap_window", "ANALYTICS.MONTHLY_FACT", n, "OK" if n >= 24 else "WARN",
                          f"{n} overlap months")
-        return self.layers.write(mo.market_signals(self.monthly_fact()), "market_signals")
+        return self._write("signals", mo.market_signals(self.monthly_fact()), "market_signals")
 
     @_logged(6, "ANALYTICS", "volatility_regimes", "ANALYTICS.VOLATILITY_REGIMES")
     def regime_profile(self) -> DataFrame:
@@ -133,7 +139,7 @@ class MonthlyStudy:
 
     @_logged(8, "ANALYTICS", "recommendations", "ANALYTICS.RECOMMENDATIONS")
     def recommendations(self) -> DataFrame:
-        return self.layers.write(rp.recommendations(self.hypotheses()), "recommendations")
+        return self._write("recommendations", rp.recommendations(self.hypotheses()), "recommendations")
 
     def brief(self) -> DataFrame:
         return rp.executive_brief(self.signals(), self.recommendations())

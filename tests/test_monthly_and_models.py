@@ -91,3 +91,23 @@ def test_fit_band_contains_fitted_line(spark):
     assert (out.lower <= out.fitted).all() and (out.fitted <= out.upper).all()
     slope, intercept = np.polyfit(out.x, out.y, 1)
     assert np.allclose(out.fitted, intercept + slope * out.x)
+
+
+def test_study_logs_every_step_under_one_run_id(spark, small):
+    import tempfile
+
+    from barstack.plans.layers import Layers
+    from barstack.plans.monthly import MonthlyStudy
+
+    study = MonthlyStudy(spark, small, Layers(tempfile.mkdtemp(prefix="study-")))
+    brief = study.run().collect()
+    log = study.run_log.entries().collect()
+    assert {r.run_id for r in log} == {study.run_log.run_id}
+    steps = {r.step_name: r for r in log}
+    assert {"load_raw_files", "reshape_production", "profile_raw", "clean_prices", "indicator_monthly",
+            "monthly_market_fact", "overlap_window", "market_signals", "hypothesis_tests", "recommendations"} <= set(steps)
+    assert steps["clean_prices"].rows_out == study.clean_prices().count()
+    assert steps["hypothesis_tests"].rows_out == 6 and steps["hypothesis_tests"].status == "OK"
+    assert steps["profile_raw"].status == "OK"
+    sections = [r.section for r in brief]
+    assert sections[:2] == ["CONTEXT", "KPI"] and sections.count("FINDING") == 6 and sections.count("RECOMMENDATION") == 6
