@@ -111,3 +111,61 @@ def test_study_logs_every_step_under_one_run_id(spark, small):
     assert steps["profile_raw"].status == "OK"
     sections = [r.section for r in brief]
     assert sections[:2] == ["CONTEXT", "KPI"] and sections.count("FINDING") == 6 and sections.count("RECOMMENDATION") == 6
+
+
+def test_hypothesis_suite_matches_brute_force(spark, medium):
+    import math
+
+    from barstack.plans import monthly
+
+    study = monthly.study(spark, medium)
+    sig = study.signals().toPandas()
+    ann = study.annual_supply().toPandas()
+    got = {r.hypothesis_id: r for r in study.hypotheses().collect()}
+
+    def p_of(t):
+        return None if t is None else math.erfc(abs(t) / math.sqrt(2))
+
+    def welch(a, b):
+        na, nb = len(a), len(b)
+        if na < 2 or nb < 2:
+            return na, nb, None
+        ma, mb = sum(a) / na, sum(b) / nb
+        va = sum((x - ma) ** 2 for x in a) / (na - 1)
+        vb = sum((x - mb) ** 2 for x in b) / (nb - 1)
+        se = math.sqrt(va / na + vb / nb)
+        return na, nb, (ma - mb) / se if se > 0 else None
+
+    def slope(y, x):
+        n = len(y)
+        mx, my = sum(x) / n, sum(y) / n
+        sxx = sum((v - mx) ** 2 for v in x)
+        syy = sum((v - my) ** 2 for v in y)
+        sxy = sum((u - mx) * (v - my) for u, v in zip(x, y))
+        r = sxy / math.sqrt(sxx * syy)
+        return n, r * math.sqrt((n - 2) / (1 - r * r))
+
+    y = sig["a_return_pct"]
+    ok = y.notna()
+    usd, infl, reg = sig["usd_change_pct"], sig["inflation_yoy_pct"], sig["vix_regime"]
+    m = infl[ok & infl.notna()].mean()
+    cases = {
+        "H1": welch(list(y[ok & (usd < 0)]), list(y[ok & (usd >= 0)])),
+        "H2": welch(list(y[ok & (infl >= m)]), list(y[ok & (infl < m)])),
+        "H4": welch(list(y[ok & (reg == "stressed")]), list(y[ok & (reg == "calm")])),
+    }
+    ya, pc = ann["return_yoy_pct"], ann["production_change"]
+    cases["H3"] = welch(list(ya[ya.notna() & (pc < 0)]), list(ya[ya.notna() & (pc > 0)]))
+    for hid, (na, nb, t) in cases.items():
+        r = got[hid]
+        assert (r.n_a, r.n_b) == (na, nb), hid
+        if t is None:
+            assert r.test_statistic is None
+        else:
+            assert abs(r.test_statistic - t) < 1e-3 and abs(r.p_value - p_of(t)) < 1e-3, hid
+    for hid, col in (("H5", "vix_change"), ("H6", "usd_change_pct")):
+        both = ok & sig[col].notna()
+        n, t = slope(list(y[both]), list(sig[col][both]))
+        assert got[hid].n_a == n and got[hid].n_b is None
+        assert abs(got[hid].test_statistic - t) < 1e-3 and abs(got[hid].p_value - p_of(t)) < 1e-3
+        assert got[hid].min_n == n
