@@ -256,7 +256,7 @@ monthly AS (
 
 MONTHLY_FACT_SQL = "WITH " + MONTHLY_FACT_CTE + "\nSELECT * FROM monthly"
 
-MARKET_SIGNALS_SQL = "WITH " + MONTHLY_FACT_CTE + """,
+MARKET_SIGNALS_CTE = MONTHLY_FACT_CTE + """,
 d AS (
   SELECT month_start, a_avg_close, b_avg_close, usd, cpi, vix, in_overlap,
          CASE WHEN lag(a_avg_close) OVER w <> 0 THEN 100 * (a_avg_close - lag(a_avg_close) OVER w) / lag(a_avg_close) OVER w END
@@ -276,8 +276,45 @@ r AS (
          stddev_pop(usd) OVER f AS su,
          covar_pop(a_avg_close, vix) OVER f AS cav, stddev_pop(a_avg_close) FILTER (WHERE vix IS NOT NULL) OVER f AS sav,
          stddev_pop(vix) OVER f AS sv
-  FROM monthly WHERE in_overlap WINDOW f AS (ORDER BY month_start ROWS BETWEEN 11 PRECEDING AND CURRENT ROW))
-SELECT d.*, CASE WHEN sa * sb > 0 THEN cab / (sa * sb) END AS corr_ab_12m,
-       CASE WHEN sau * su > 0 THEN cau / (sau * su) END AS corr_a_usd_12m,
-       CASE WHEN sav * sv > 0 THEN cav / (sav * sv) END AS corr_a_vix_12m
-FROM d LEFT JOIN r USING (month_start)"""
+  FROM monthly WHERE in_overlap WINDOW f AS (ORDER BY month_start ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)),
+signals AS (
+  SELECT d.*, CASE WHEN sa * sb > 0 THEN cab / (sa * sb) END AS corr_ab_12m,
+         CASE WHEN sau * su > 0 THEN cau / (sau * su) END AS corr_a_usd_12m,
+         CASE WHEN sav * sv > 0 THEN cav / (sav * sv) END AS corr_a_vix_12m
+  FROM d LEFT JOIN r USING (month_start))"""
+
+MARKET_SIGNALS_SQL = "WITH " + MARKET_SIGNALS_CTE + "\nSELECT * FROM signals"
+
+VOLATILITY_REGIME_PROFILE_SQL = "WITH " + MARKET_SIGNALS_CTE + """,
+ov AS (
+  SELECT s.vix, m.vix_vol_of_vol,
+         CASE WHEN lag(s.a_avg_close) OVER w <> 0
+              THEN 100 * (s.a_avg_close - lag(s.a_avg_close) OVER w) / lag(s.a_avg_close) OVER w END AS a_ret,
+         CASE WHEN lag(s.b_avg_close) OVER w <> 0
+              THEN 100 * (s.b_avg_close - lag(s.b_avg_close) OVER w) / lag(s.b_avg_close) OVER w END AS b_ret
+  FROM signals s LEFT JOIN monthly m USING (month_start) WHERE s.in_overlap WINDOW w AS (ORDER BY month_start))
+SELECT CASE WHEN vix < 15 THEN 'LOW' WHEN vix <= 25 THEN 'MEDIUM' ELSE 'HIGH' END AS vix_band, count(*) AS months,
+       round(avg(vix), 2) AS avg_vix, round(avg(vix_vol_of_vol), 2) AS avg_vol_of_vol,
+       round(avg(a_ret), 2) AS avg_a_return_pct, round(avg(b_ret), 2) AS avg_b_return_pct
+FROM ov WHERE vix IS NOT NULL GROUP BY 1"""
+
+EXECUTIVE_DASHBOARD_SQL = "WITH " + MARKET_SIGNALS_CTE + """,
+ev AS (
+  SELECT date_trunc('month', event_date)::DATE AS month_start,
+         string_agg(description, '; ' ORDER BY event_date, description) AS events_in_month
+  FROM market_events WHERE description IS NOT NULL GROUP BY 1)
+SELECT s.month_start, s.a_avg_close, s.b_avg_close, s.a_return_pct, s.b_return_pct, m.a_volatility * 100 AS a_vol_pct,
+       m.b_volatility * 100 AS b_vol_pct, s.usd, s.inflation_yoy_pct, s.vix, s.vix_regime, s.vix_change, s.corr_ab_12m,
+       s.corr_a_usd_12m, s.corr_a_vix_12m, ev.events_in_month
+FROM signals s LEFT JOIN monthly m USING (month_start) LEFT JOIN ev USING (month_start)"""
+
+VOLATILITY_DISTRIBUTION_SQL = "WITH " + CLEAN_PRICES_CTE + """,
+x AS (SELECT symbol, v FROM (
+        SELECT symbol, CASE WHEN avg(close) <> 0 THEN stddev_samp(close::DOUBLE) / avg(close::DOUBLE) END AS v
+        FROM clean GROUP BY symbol, date_trunc('month', trade_date)) WHERE v IS NOT NULL),
+q AS (SELECT symbol, count(*) AS n, avg(v) AS mean, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS med,
+             quantile_cont(v, 0.75) AS q3 FROM x GROUP BY symbol)
+SELECT q.symbol, n AS n_months, mean AS mean_vol, q1, med AS median, q3, q3 - q1 AS iqr,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_lo, max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_hi,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN x USING (symbol) GROUP BY q.symbol, n, mean, q1, med, q3"""

@@ -320,3 +320,14 @@ l AS (SELECT *, lag(f) OVER (PARTITION BY symbol ORDER BY trade_date) AS pf,
 SELECT symbol, trade_date, close, ma_7, ma_30,
        CASE WHEN pf <= ps AND f > s THEN 'GOLDEN_CROSS (bullish)' ELSE 'DEATH_CROSS (bearish)' END AS signal
 FROM l WHERE (pf <= ps AND f > s) OR (pf >= ps AND f < s)"""
+
+RETURN_HISTOGRAM_SQL = "WITH " + STAGED_BARS_CTE + """, r AS (
+  SELECT symbol, (close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1) * 100 AS ret_pct FROM staged),
+rr AS (SELECT * FROM r WHERE ret_pct IS NOT NULL),
+rg AS (SELECT symbol, min(ret_pct) AS lo, (max(ret_pct) - min(ret_pct)) / 25 AS w FROM rr GROUP BY symbol),
+b AS (SELECT rr.symbol, CASE WHEN w = 0 THEN 1 ELSE least(CAST(floor((ret_pct - lo) / w) AS INTEGER) + 1, 25) END AS bin
+      FROM rr JOIN rg USING (symbol)),
+g AS (SELECT symbol, lo, w, CAST(unnest(range(1, 26)) AS INTEGER) AS bin FROM rg),
+c AS (SELECT symbol, bin, count(*) AS n FROM b GROUP BY ALL)
+SELECT g.symbol, g.bin, lo + (g.bin - 1) * w AS bin_lo, lo + g.bin * w AS bin_hi, coalesce(c.n, 0) AS n
+FROM g LEFT JOIN c USING (symbol, bin)"""
