@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barstack.functions.numeric import rounded
 from barstack.functions.stats import corr, t_two_sided_p_udf, two_sided_p, verdict
+from barstack.operators.fact import FACT_CTE
 
 TEST_COLUMNS = ["n_a", "n_b", "effect", "test_statistic", "p_value", "verdict_95"]
 
@@ -195,3 +196,41 @@ def score_hypotheses(results: DataFrame) -> DataFrame:
         "power_flag",
         F.when(F.col("min_n") >= 30, "ADEQUATE").when(F.col("min_n") >= 15, "LOW POWER").otherwise("VERY LOW POWER"),
     )
+
+
+def _normal_p_sql(t: str) -> str:
+    """Two-sided normal p of SQL expression ``t`` with the same polynomial as :func:`normal_cdf`."""
+    k = f"(1.0 / (1.0 + 0.2316419 * abs({t})))"
+    poly = (f"{k} * (0.319381530 + {k} * (-0.356563782 + {k} * (1.781477937 + {k} * (-1.821255978 + {k} * 1.330274429))))")
+    return f"(2.0 * (exp(-abs({t}) * abs({t}) / 2.0) / sqrt(2.0 * pi()) * {poly}))"
+
+
+# Reference SQL (DuckDB) for the two daily test instances.
+WELCH_TEST_SQL = "WITH " + FACT_CTE + """, g AS (
+  SELECT symbol,
+         count(pct_change) FILTER (WHERE coalesce(is_weekday, false) AND month BETWEEN 1 AND 6) AS na,
+         count(pct_change) FILTER (WHERE coalesce(is_weekday, false) AND month BETWEEN 7 AND 12) AS nb,
+         avg(pct_change) FILTER (WHERE coalesce(is_weekday, false) AND month BETWEEN 1 AND 6) AS ma,
+         avg(pct_change) FILTER (WHERE coalesce(is_weekday, false) AND month BETWEEN 7 AND 12) AS mb,
+         var_samp(pct_change) FILTER (WHERE coalesce(is_weekday, false) AND month BETWEEN 1 AND 6) AS va,
+         var_samp(pct_change) FILTER (WHERE coalesce(is_weekday, false) AND month BETWEEN 7 AND 12) AS vb
+  FROM fact WHERE pct_change IS NOT NULL GROUP BY symbol),
+t AS (SELECT *, CASE WHEN na >= 2 AND nb >= 2 AND va / na + vb / nb > 0 THEN (ma - mb) / sqrt(va / na + vb / nb) END AS t
+      FROM g)
+SELECT symbol, na AS n_a, nb AS n_b, round(ma - mb, 4) AS effect, round(t, 4) AS test_statistic,
+       round(""" + _normal_p_sql("t") + """, 4) AS p_value,
+       CASE WHEN """ + _normal_p_sql("t") + """ < 0.05 THEN 'REJECT H0' ELSE 'fail to reject H0' END AS verdict_95
+FROM t"""
+
+SLOPE_TEST_SQL = "WITH " + FACT_CTE + """, p AS (
+  SELECT symbol, pct_change AS y, lag(pct_change) OVER (PARTITION BY symbol ORDER BY trade_date) AS x FROM fact),
+g AS (SELECT symbol, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n, regr_slope(y, x) AS slope,
+             CASE WHEN var_samp(x) FILTER (WHERE y IS NOT NULL) > 0 AND var_samp(y) FILTER (WHERE x IS NOT NULL) > 0
+                  THEN corr(y, x) END AS r
+      FROM p GROUP BY symbol),
+t AS (SELECT *, n >= 3 AND r IS NOT NULL AND abs(r) < 1 - 1e-12 AS ok FROM g),
+u AS (SELECT *, CASE WHEN ok THEN r * sqrt((n - 2) / (1 - r * r)) END AS t FROM t)
+SELECT symbol, n, round(CASE WHEN ok THEN slope END, 4) AS slope, round(t, 4) AS test_statistic,
+       round(""" + _normal_p_sql("t") + """, 4) AS p_value,
+       CASE WHEN """ + _normal_p_sql("t") + """ < 0.05 THEN 'REJECT H0' ELSE 'fail to reject H0' END AS verdict_95
+FROM u"""
