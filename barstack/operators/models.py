@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barstack.functions.numeric import rounded
 from barstack.functions.stats import t_quantile
+from barstack.operators.monthly import MARKET_SIGNALS_CTE
 
 # Feature name, source column, standardised column name.
 FEATURES = [
@@ -139,3 +140,21 @@ def linear_fit_band(rows: DataFrame, y: str, x: str, key: str = "month_start", l
         key, "x", "y", fitted.alias("fitted"),
         F.when(ok, fitted - half).alias("lower"), F.when(ok, fitted + half).alias("upper"),
     )
+
+
+def _standardized_sql(signals_cte: str) -> str:
+    imputed = ", ".join(f"coalesce({src}, (SELECT median({src}) FROM kept)) AS {n}" for n, src, _ in FEATURES)
+    z = ", ".join(
+        f"CASE WHEN stddev_pop({n}) OVER () > 0 THEN ({n} - avg({n}) OVER ()) / stddev_pop({n}) OVER () ELSE 0.0 END AS {zc}"
+        for n, _, zc in FEATURES
+    )
+    return ("WITH " + signals_cte + """,
+kept AS (SELECT s.month_start, s.a_return_pct, s.b_return_pct, s.inflation_yoy_pct, m.a_volatility, m.b_volatility
+         FROM signals s LEFT JOIN monthly m USING (month_start)
+         WHERE s.a_return_pct IS NOT NULL AND s.b_return_pct IS NOT NULL),
+imp AS (SELECT month_start, """ + imputed + """ FROM kept)
+SELECT month_start, """ + z + " FROM imp")
+
+
+# Reference SQL (DuckDB) for the standardized monthly feature matrix.
+STANDARDIZE_FEATURES_SQL = _standardized_sql(MARKET_SIGNALS_CTE)

@@ -267,3 +267,10 @@ SELECT 'bars' AS source, symbol AS series, min(trade_date) AS first_date, max(tr
 UNION ALL
 SELECT 'indicator', series, min(obs_date), max(obs_date), count(*), round(avg(CAST(value AS DECIMAL(18,6))), 2)
 FROM obs GROUP BY series"""
+
+TREND_FLAG_ACCURACY_SQL = "WITH " + STAGED_BARS_CTE + """, g AS (
+  SELECT symbol, CAST(gold_etf > lag(gold_etf) OVER w AS INTEGER) AS flag, CAST(close > lag(close) OVER w AS INTEGER) AS rose
+  FROM staged WHERE symbol = 'GOLD' WINDOW w AS (PARTITION BY symbol ORDER BY trade_date))
+SELECT symbol, count(*) AS n_scored, count(*) FILTER (WHERE flag = rose) AS matches,
+       count(*) FILTER (WHERE flag = rose) / count(*) AS accuracy
+FROM g WHERE flag IS NOT NULL AND rose IS NOT NULL GROUP BY symbol"""
