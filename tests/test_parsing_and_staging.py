@@ -133,3 +133,21 @@ def test_ohlc_without_low_above_high_is_low_severity(spark):
     out = {r.check_name: r for r in raw_quality_checks(raw, "2020-01-01 00:00:00").collect()}
     assert (out["OHLC_LOGIC_VIOLATION"].issue_count, out["OHLC_LOGIC_VIOLATION"].severity) == (1, "LOW")
     assert out["DUPLICATE_DATES"].severity == "LOW"
+
+
+def test_daily_batch_rerun_replaces_tables_and_appends_checks(spark, small):
+    import tempfile
+
+    from barstack.plans import daily
+    from barstack.plans.layers import Layers
+
+    layers = Layers(tempfile.mkdtemp(prefix="daily-"))
+    first = daily.run_daily_batch(spark, small, layers, "2020-01-01 00:00:00").collect()
+    staged_once = layers.read(spark, "staged_bars").collect()
+    second = daily.run_daily_batch(spark, small, layers, "2020-01-02 00:00:00").collect()
+    assert sorted(first) == sorted(second)
+    assert sorted(staged_once) == sorted(layers.read(spark, "staged_bars").collect())
+    log = layers.read(spark, "quality_log")
+    per_run = {r.run_ts: r["count"] for r in log.groupBy("run_ts").count().collect()}
+    assert len(per_run) == 2 and len(set(per_run.values())) == 1
+    assert layers.read(spark, "market_fact").count() == len(staged_once)
