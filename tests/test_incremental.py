@@ -118,3 +118,17 @@ def test_snapshot_after_every_load_equals_staging_of_both_tables(spark, small):
     snap = merge.snapshot_as_of([raw, upd], "2099-01-01 00:00:00")
     full = staged_bars(raw.unionByName(upd))
     assert snap.exceptAll(full).count() == 0 and full.exceptAll(snap).count() == 0
+
+
+def test_stream_append_restart_adds_no_repeats(spark, small):
+    from barstack.sources import tables
+
+    work = tempfile.mkdtemp(prefix="append-restart-")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    _write_loads(spark, tables.market_raw(spark, small).limit(500), src)
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    streams.stream_clean_append(streams.raw_files_stream(spark, src, max_files=2), out, ck).awaitTermination()
+    first = spark.read.parquet(out).count()
+    streams.stream_clean_append(streams.raw_files_stream(spark, src), out, ck).awaitTermination()
+    assert spark.read.parquet(out).count() == first
