@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_DECIMAL = "decimal(18,6)"
+PRICE_DECIMAL = "decimal(28,10)"
 
 
 def _col(c: Column | str) -> Column:

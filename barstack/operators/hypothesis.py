@@ -54,9 +54,8 @@ def welch_statistics(dist: str = "normal") -> dict[str, Column]:
 
 def welch_test(df: DataFrame, keys: list[str], y: Column, in_a: Column, in_b: Column, dist: str = "normal") -> DataFrame:
     """Two-sample Welch test of ``y`` between two row groups, per key."""
-    rows = df.filter(y.isNotNull())
     stats = welch_statistics(dist)
-    return rows.groupBy(*keys).agg(*welch_aggregates(y, in_a, in_b)).select(
+    return df.groupBy(*keys).agg(*welch_aggregates(y, in_a, in_b)).select(
         *keys, *[stats[c].alias(c) for c in TEST_COLUMNS]
     )
 

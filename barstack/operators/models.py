@@ -62,11 +62,11 @@ def cluster_regimes(standardized: DataFrame, k: int = 3, starts: int = 10, seed:
 
     Clusters are renumbered by ascending centroid of the first feature; each
     row carries its cluster's size and feature means in original units.
-    Fewer months than clusters give an empty result.
+    With fewer different months than clusters, each different month is a cluster.
     """
-    schema = "month_start date, cluster int, n_months bigint, " + ", ".join(f"mean_{n} double" for n, _, _ in FEATURES)
-    if standardized.count() < k:
-        return standardized.sparkSession.createDataFrame([], schema)
+    k = standardized.select(*Z_COLUMNS).distinct().limit(k).count()
+    if k < 2:
+        return _regime_means(standardized.select("month_start", F.lit(0).alias("cluster"), *[n for n, _, _ in FEATURES]))
     assembler = VectorAssembler(inputCols=Z_COLUMNS, outputCol="features")
     data = assembler.transform(standardized).cache()
     best = None
@@ -77,10 +77,16 @@ def cluster_regimes(standardized: DataFrame, k: int = 3, starts: int = 10, seed:
         if best is None or cost < best[0]:
             best = (cost, model)
     model = best[1]
+    k = len(model.clusterCenters())
     order = sorted(range(k), key=lambda c: (float(model.clusterCenters()[c][0]), c))
     relabel = F.element_at(F.array(*[F.lit(order.index(c)) for c in range(k)]), F.col("prediction") + 1)
     assigned = model.transform(data).select("month_start", relabel.alias("cluster"), *[n for n, _, _ in FEATURES])
     data.unpersist()
+    return _regime_means(assigned)
+
+
+def _regime_means(assigned: DataFrame) -> DataFrame:
+    """Each month's cluster with that cluster's size and feature means."""
     means = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n_months"),
         *[rounded(F.avg(n), 2).alias(f"mean_{n}") for n, _, _ in FEATURES],
@@ -96,10 +102,9 @@ def pca_projection(standardized: DataFrame, k: int = 2) -> DataFrame:
 
     Each component is signed so that its largest-magnitude loading is positive.
     """
-    if standardized.count() < 2:
-        schema = "month_start date, " + ", ".join(f"pc{j + 1} double" for j in range(k)) + ", " + ", ".join(
-            f"ratio{j + 1} double" for j in range(k))
-        return standardized.sparkSession.createDataFrame([], schema)
+    if standardized.limit(2).count() < 2:
+        scores, ratios = [F.lit(0.0).alias(f"pc{j + 1}") for j in range(k)], [F.lit(None).cast("double").alias(f"ratio{j + 1}") for j in range(k)]
+        return standardized.select("month_start", *scores, *ratios)
     data = VectorAssembler(inputCols=Z_COLUMNS, outputCol="features").transform(standardized)
     model = PCA(k=k, inputCol="features", outputCol="pcs").fit(data)
     loadings = model.pc.toArray()

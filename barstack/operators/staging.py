@@ -69,14 +69,18 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str], columns: li
     )
 
 
-def dedup_latest(bars: DataFrame) -> DataFrame:
-    """One bar per symbol and trade date, newest load winning."""
-    return latest_per_key(bars, ["symbol", "trade_date"], LATEST_FIRST, BAR_COLUMNS)
+def dedup_latest(bars: DataFrame, columns: list[str] = BAR_COLUMNS) -> DataFrame:
+    """One bar per symbol and trade date, newest load winning, with ``columns``.
+
+    Later ranks can't change what earlier ones decide, so ranking ends at the last column asked for.
+    """
+    last = max((LATEST_FIRST.index(c) for c in columns if c in LATEST_FIRST), default=0)
+    return latest_per_key(bars, ["symbol", "trade_date"], LATEST_FIRST[: last + 1], columns)
 
 
-def staged_bars(raw: DataFrame) -> DataFrame:
-    """Typed, validated, de-duplicated daily bars from raw price rows."""
-    return dedup_latest(valid_bars(typed_bars(raw)))
+def staged_bars(raw: DataFrame, columns: list[str] = BAR_COLUMNS) -> DataFrame:
+    """Typed, validated, de-duplicated daily bars from raw price rows, with ``columns`` only."""
+    return dedup_latest(valid_bars(typed_bars(raw)), columns)
 
 
 # Reference SQL (DuckDB) for the staged bars, as CTE fragments so that

@@ -22,18 +22,23 @@ from barstack.operators import quality as qa
 from barstack.operators import series as se
 from barstack.operators.fact import market_fact
 from barstack.operators.indicators import clean_indicator
-from barstack.operators.staging import staged_bars
+from barstack.operators.staging import BAR_COLUMNS, staged_bars
 from barstack.plans.layers import Layers
 from barstack.session import fresh_dir
 from barstack.sources import tables
 
 
-def staged(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_bars(tables.market_raw(spark, folder))
+#: Columns of a bar that jobs on prices and volumes alone read.
+QUOTED = ["symbol", "trade_date", "open", "high", "low", "close", "volume"]
+CLOSES = ["symbol", "trade_date", "close"]
 
 
-def fact(spark: SparkSession, folder: str) -> DataFrame:
-    return market_fact(staged(spark, folder))
+def staged(spark: SparkSession, folder: str, columns: list[str] = BAR_COLUMNS) -> DataFrame:
+    return staged_bars(tables.market_raw(spark, folder), columns)
+
+
+def fact(spark: SparkSession, folder: str, columns: list[str] = BAR_COLUMNS) -> DataFrame:
+    return market_fact(staged(spark, folder, columns))
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +125,7 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
     obs = clean_indicator(tables.indicator_raw(spark, folder))
     return qa.series_coverage({
-        "bars": (staged(spark, folder), "symbol", "trade_date", "close"),
+        "bars": (staged(spark, folder, CLOSES), "symbol", "trade_date", "close"),
         "indicator": (obs, "series", "obs_date", "value"),
     })
 
@@ -135,11 +140,11 @@ def weekend_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return qa.calendar_gaps(staged(spark, folder))
+    return qa.calendar_gaps(staged(spark, folder, CLOSES))
 
 
 def coverage_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return qa.coverage_calendar(staged(spark, folder))
+    return qa.coverage_calendar(staged(spark, folder, CLOSES))
 
 
 def sentinel_to_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,55 +162,55 @@ def trend_flag_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 # Fact-table aggregates ---------------------------------------------------------
 
 def price_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.price_summary(fact(spark, folder))
+    return ds.price_summary(fact(spark, folder, QUOTED))
 
 
 def quarterly_average(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.quarterly_average(fact(spark, folder))
+    return ds.quarterly_average(fact(spark, folder, QUOTED))
 
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.monthly_summary(fact(spark, folder))
+    return ds.monthly_summary(fact(spark, folder, QUOTED))
 
 
 def period_quarterly_range(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.period_quarterly_range(fact(spark, folder))
+    return ds.period_quarterly_range(fact(spark, folder, QUOTED))
 
 
 def annual_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.annual_summary(fact(spark, folder))
+    return ds.annual_summary(fact(spark, folder, QUOTED))
 
 
 def annual_pair_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.annual_pair_comparison(fact(spark, folder))
+    return ds.annual_pair_comparison(fact(spark, folder, QUOTED))
 
 
 def annualised_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.annualised_volatility(fact(spark, folder))
+    return ds.annualised_volatility(fact(spark, folder, QUOTED))
 
 
 def volatility_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.volatility_by_year(fact(spark, folder))
+    return ds.volatility_by_year(fact(spark, folder, QUOTED))
 
 
 def big_move_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.big_move_frequency(fact(spark, folder))
+    return ds.big_move_frequency(fact(spark, folder, QUOTED))
 
 
 def extreme_price_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.extreme_price_dates(fact(spark, folder))
+    return ds.extreme_price_dates(fact(spark, folder, QUOTED))
 
 
 def symbol_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.symbol_risk_profile(fact(spark, folder))
+    return ds.symbol_risk_profile(fact(spark, folder, QUOTED))
 
 
 def describe_series(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.describe_series(staged(spark, folder))
+    return ds.describe_series(staged(spark, folder, CLOSES))
 
 
 def approx_series_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.approx_series_quartiles(staged(spark, folder))
+    return ds.approx_series_quartiles(staged(spark, folder, CLOSES))
 
 
 def inverse_link_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,73 +222,73 @@ def safe_haven_test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volume_move_test(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.volume_move_test(fact(spark, folder))
+    return ds.volume_move_test(fact(spark, folder, QUOTED))
 
 
 def volatility_clustering_test(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.volatility_clustering_test(fact(spark, folder))
+    return ds.volatility_clustering_test(fact(spark, folder, QUOTED))
 
 
 def welch_test(spark: SparkSession, folder: str) -> DataFrame:
-    return hy.seasonal_half_test(fact(spark, folder))
+    return hy.seasonal_half_test(fact(spark, folder, QUOTED))
 
 
 def slope_test(spark: SparkSession, folder: str) -> DataFrame:
-    return hy.return_persistence_test(fact(spark, folder))
+    return hy.return_persistence_test(fact(spark, folder, QUOTED))
 
 
 # Windows, top-k and pairs --------------------------------------------------------
 
 def ma_cross_signals(spark: SparkSession, folder: str) -> DataFrame:
-    return se.ma_cross_signals(fact(spark, folder))
+    return se.ma_cross_signals(fact(spark, folder, QUOTED))
 
 
 def drawdown(spark: SparkSession, folder: str) -> DataFrame:
-    return se.drawdown(fact(spark, folder))
+    return se.drawdown(fact(spark, folder, QUOTED))
 
 
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
-    return se.max_drawdown(fact(spark, folder))
+    return se.max_drawdown(fact(spark, folder, QUOTED))
 
 
 def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return se.volume_anomalies(fact(spark, folder))
+    return se.volume_anomalies(fact(spark, folder, QUOTED))
 
 
 def within_year_return(spark: SparkSession, folder: str) -> DataFrame:
-    return se.within_year_return(fact(spark, folder))
+    return se.within_year_return(fact(spark, folder, QUOTED))
 
 
 def year_end_return(spark: SparkSession, folder: str) -> DataFrame:
-    return se.year_end_return(staged(spark, folder))
+    return se.year_end_return(staged(spark, folder, CLOSES))
 
 
 def close_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return se.close_returns(staged(spark, folder))
+    return se.close_returns(staged(spark, folder, CLOSES))
 
 
 def smoothed_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return se.smoothed_volume(staged(spark, folder))
+    return se.smoothed_volume(staged(spark, folder, QUOTED))
 
 
 def monthly_seasonality(spark: SparkSession, folder: str) -> DataFrame:
-    return se.monthly_seasonality(se.close_returns(staged(spark, folder)))
+    return se.monthly_seasonality(se.close_returns(staged(spark, folder, CLOSES)))
 
 
 def return_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return se.return_histogram(se.close_returns(staged(spark, folder)))
+    return se.return_histogram(se.close_returns(staged(spark, folder, CLOSES)))
 
 
 def period_volume_shift(spark: SparkSession, folder: str) -> DataFrame:
-    return se.period_volume_shift(staged(spark, folder))
+    return se.period_volume_shift(staged(spark, folder, QUOTED))
 
 
 def top_volume_days(spark: SparkSession, folder: str) -> DataFrame:
-    return se.top_volume_days(se.volume_anomalies(fact(spark, folder)))
+    return se.top_volume_days(se.volume_anomalies(fact(spark, folder, QUOTED)))
 
 
 def largest_moves(spark: SparkSession, folder: str) -> DataFrame:
-    return se.largest_moves(fact(spark, folder))
+    return se.largest_moves(fact(spark, folder, QUOTED))
 
 
 def latest_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,15 +296,15 @@ def latest_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_worst_days(spark: SparkSession, folder: str) -> DataFrame:
-    return se.best_worst_days(fact(spark, folder))
+    return se.best_worst_days(fact(spark, folder, QUOTED))
 
 
 def aligned_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.aligned_panel(staged(spark, folder))
+    return pr.aligned_panel(staged(spark, folder, QUOTED))
 
 
 def daily_combined(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.daily_combined(fact(spark, folder))
+    return pr.daily_combined(fact(spark, folder, QUOTED))
 
 
 def panel_to_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,11 +312,11 @@ def panel_to_long(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.yearly_correlation(fact(spark, folder))
+    return pr.yearly_correlation(fact(spark, folder, QUOTED))
 
 
 def regime_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.regime_correlation(fact(spark, folder))
+    return pr.regime_correlation(fact(spark, folder, QUOTED))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,11 +324,11 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_correlation_full(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.rolling_correlation_full(pr.aligned_panel(staged(spark, folder)))
+    return pr.rolling_correlation_full(pr.aligned_panel(staged(spark, folder, QUOTED)))
 
 
 def correlation_stability(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.correlation_stability(pr.aligned_panel(staged(spark, folder)))
+    return pr.correlation_stability(pr.aligned_panel(staged(spark, folder, QUOTED)))
 
 
 def cross_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,4 +336,4 @@ def cross_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebase_index(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.rebase_index(pr.aligned_panel(staged(spark, folder)))
+    return pr.rebase_index(pr.aligned_panel(staged(spark, folder, QUOTED)))

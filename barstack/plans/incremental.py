@@ -36,7 +36,9 @@ def stream_clean_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
     target = staged_bars(tables.market_raw(spark, folder))
-    return merge.upsert_bars(target, tables.market_updates(spark, folder))
+    merged = os.path.join(fresh_dir(spark, "upsert"), "staged_bars")
+    merge.upsert_bars(target, tables.market_updates(spark, folder)).write.parquet(merged)
+    return spark.read.parquet(merged)
 
 
 def stream_upsert_bars(spark: SparkSession, folder: str) -> DataFrame:

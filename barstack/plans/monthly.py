@@ -30,8 +30,11 @@ from barstack.session import fresh_dir
 from barstack.sources import tables
 
 
-def _logged(step_no: int, layer: str, step_name: str, object_name: str, ok=lambda n: n > 0):
-    """Run a layer-building method once, log its row count, and log ``FAIL`` on error."""
+def _logged(step_no: int, layer: str, step_name: str, object_name: str, ok=lambda n: n > 0, check=None):
+    """Run a layer-building method once and log its row count, and ``FAIL`` on error.
+
+    ``check`` grades the built table itself instead of its row count.
+    """
 
     def wrap(fn):
         @functools.wraps(fn)
@@ -41,9 +44,9 @@ def _logged(step_no: int, layer: str, step_name: str, object_name: str, ok=lambd
             self._depth += 1
             try:
                 df = fn(self)
-                self.run_log.step(step_no, layer, step_name, object_name, df, ok, rows=self._counts.get(fn.__name__))
+                self.run_log.step(step_no, layer, step_name, object_name, df, (lambda n: check(df)) if check else ok, rows=self._counts.get(fn.__name__))
             except Exception as exc:
-                self.run_log.log(step_no, layer, step_name, object_name, None, "FAIL", str(exc)[:500])
+                self.run_log.log(step_no, layer, step_name, object_name, None, "FAIL", str(exc))
                 self.run_log.flush()
                 raise
             finally:
@@ -106,7 +109,7 @@ class MonthlyStudy:
         return self._write("indicators", indicator_monthly(self.observations()), "indicators_monthly")
 
     @_logged(5, "ANALYTICS", "monthly_market_fact", "ANALYTICS.MONTHLY_FACT",
-             ok=lambda n: True)
+             check=lambda fact: fact.filter("in_overlap").count() >= 24)
     def monthly_fact(self) -> DataFrame:
         fact = mo.monthly_market_fact(self.clean_prices(), self.indicators(), self.production_monthly(), self.a, self.b)
         return self._write("monthly_fact", fact, "monthly_fact")

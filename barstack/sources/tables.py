@@ -32,29 +32,17 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """The Parquet table ``name`` under ``folder``.
-
-    A table stored as a few large row groups scans as a few tasks, which
-    would leave per-row text parsing downstream on one core.  With
-    ``spread`` the rows are moved round-robin to the cluster's parallelism
-    when the scan has fewer tasks than that; only the columns a query needs
-    are moved.  A landing area of many files already scans in parallel and
-    is read as is.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    target = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` under ``folder``, one file or a folder of files."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def market_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "market_raw", spread=True)
+    return read_table(spark, folder, "market_raw")
 
 
 def market_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "market_updates", spread=True)
+    return read_table(spark, folder, "market_updates")
 
 
 def indicator_raw(spark: SparkSession, folder: str) -> DataFrame:

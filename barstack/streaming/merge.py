@@ -30,15 +30,13 @@ def valid_changes(raw_changes: DataFrame) -> DataFrame:
     return valid_bars(typed_bars(raw_changes))
 
 
-def merge_bars(target: DataFrame, changes: DataFrame, insert_from: str = "latest", only_newer: bool = False) -> DataFrame:
+def merge_bars(target: DataFrame, changes: DataFrame, insert_from: str = "latest") -> DataFrame:
     """Apply typed, validated change rows to staged bars.
 
     ``insert_from`` chooses which change row supplies the companion columns
     of a new key: ``latest`` (the winning row, as when the changes are first
     reduced to one row per key) or ``earliest`` (the first load, as when
-    loads are applied one after another).  With ``only_newer`` a change
-    older than the target row is ignored, which makes replaying an already
-    applied load a no-op.
+    loads are applied one after another).
     """
     order = [F.col(c) for c in LOAD_ORDER]
     rest = [F.col(c) for c in BAR_COLUMNS if c not in KEYS and c not in LOAD_ORDER]
@@ -60,8 +58,6 @@ def merge_bars(target: DataFrame, changes: DataFrame, insert_from: str = "latest
     )
     t, c, c0 = F.col("t"), F.col("c"), F.col("c0")
     applies = c.isNotNull()
-    if only_newer:
-        applies = applies & (t.isNull() | (c["_loaded_at"] >= t["_loaded_at"]))
     cols = []
     for name in BAR_COLUMNS:
         if name in KEYS:

@@ -31,7 +31,10 @@ COMMIT_MARK = "_COMMITTED"
 
 
 def raw_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The landed table ``name`` under ``folder`` as a stream of new files."""
+    """The landed table ``name`` under ``folder``, one file or a folder of files, as a stream of new files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return raw_files_stream(spark, f"{folder}/{name}.parquet", max_files)
     reader = spark.readStream.schema(RAW_PRICE_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -89,12 +92,12 @@ class VersionedTable:
     def has(self, version: int) -> bool:
         return version in self.versions()
 
-    def read(self) -> DataFrame:
-        """The newest committed version."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """A committed version, by default the newest."""
         vs = self.versions()
         if not vs:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self._version_path(vs[-1]))
+        return self.spark.read.parquet(self._version_path(vs[-1] if version is None else version))
 
     def commit(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as ``version`` and mark it committed once fully written."""
@@ -103,6 +106,18 @@ class VersionedTable:
         self._fs.create(self._path(f"{path}/{COMMIT_MARK}")).close()
 
 
+def _with_corrections(bars: VersionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The first version of ``bars`` merged with the valid corrections of this and all earlier batches.
+
+    Corrections are kept in a folder per batch, replaced on a replay. Merging all of them anew makes
+    the result independent of the order and grouping in which loads arrive.
+    """
+    kept = f"{bars.root}-corrections"
+    valid_changes(batch).write.mode("overwrite").parquet(f"{kept}/batch={batch_id}")
+    changes = bars.spark.read.option("basePath", kept).parquet(f"{kept}/batch=*").select(*BAR_COLUMNS)
+    return merge_bars(bars.read(0), changes, insert_from="earliest")
+
+
 def _batch_keys(batch: DataFrame) -> DataFrame:
     return batch.select("symbol").distinct()
 
@@ -119,9 +134,7 @@ def stream_upsert(source: DataFrame, table: VersionedTable, checkpoint: str, int
         version = batch_id + 1
         if table.has(version):
             return
-        changes = valid_changes(batch)
-        merged = merge_bars(table.read(), changes, insert_from="earliest", only_newer=True)
-        table.commit(merged, version)
+        table.commit(_with_corrections(table, batch, batch_id), version)
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, interval).start()
@@ -141,8 +154,7 @@ def stream_refresh(source: DataFrame, bars: VersionedTable, fact: VersionedTable
         if fact.has(version) or batch.isEmpty():
             return
         if not bars.has(version):
-            merged = merge_bars(bars.read(), valid_changes(batch), insert_from="earliest", only_newer=True)
-            bars.commit(merged, version)
+            bars.commit(_with_corrections(bars, batch, batch_id), version)
         # One folder per batch, replaced on a replay: the log gains each batch's checks once.
         run_ts = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
         raw_quality_checks(batch, run_ts).write.mode("overwrite").parquet(f"{quality_log}/batch_id={batch_id}")
