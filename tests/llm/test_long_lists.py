@@ -43,3 +43,11 @@ def test_shared_counts_match_set_intersections():
     for i in range(5):
         for j in range(5):
             assert i == j and counts[i, j] <= alone[i] or counts[i, j] == shared[i][j]
+
+
+def test_texts_that_hold_a_widespread_one_are_all_found(spark):
+    # Made-up texts: one text, and 80 that add different words to it. Only the first is near the others.
+    base = [f"word{i}" for i in range(400)]
+    texts = [" ".join(base)] + [" ".join(base + [f"own{n}x{i}" for i in range(92)]) for n in range(80)]
+    found = near_dedup.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5, 80)
+    assert {r.component_id for r in found.collect()} == {0}
