@@ -51,3 +51,12 @@ def test_texts_that_hold_a_widespread_one_are_all_found(spark):
     texts = [" ".join(base)] + [" ".join(base + [f"own{n}x{i}" for i in range(92)]) for n in range(80)]
     found = near_dedup.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5, 80)
     assert {r.component_id for r in found.collect()} == {0}
+
+
+def test_long_sets_link_components_whatever_other_pair_looks_likelier(spark):
+    # Sets 0 and 2 share 83% and are shorter; only 1 and 3, of the same two components, share 90%.
+    values = np.random.default_rng(3).integers(-(2**62), 2**62, 4000)
+    spans = {0: (0, 1300), 2: (121, 1421), 1: (2000, 3500), 3: (2078, 3578)}
+    sets = spark.createDataFrame([(i, sorted(values[a:b].tolist())) for i, (a, b) in spans.items()], "doc_id long, shingles array<long>")
+    families = spark.createDataFrame([(i, 0, i // 2 * 2, b - a) for i, (a, b) in spans.items()], "doc_id long, family long, component_id long, n_shingles long")
+    assert [tuple(r) for r in near_dedup._family_links(families, sets, 85).distinct().collect()] == [(1, 3)]
