@@ -88,11 +88,24 @@ def test_shards_are_even_and_keep_groups(spark):
     assert len(rows) == len(keys) and len(slots) == 8
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    apart = sum(len({r.shard for r in rows if r.key == k}) > 1 for k in range(40))
-    assert apart <= 4
+    # Key 5 alone has more documents than a shard.
+    assert [k for k in range(40) if len({r.shard for r in rows if r.key == k}) > 1] == [5]
     assert sharding.assign(docs.limit(0), 8).count() == 0
 
 
+def test_a_group_larger_than_a_shard_leaves_others_together(spark, monkeypatch):
+    keys = [-1] * 1000 + [i // 4 for i in range(1600)] + [10_000 + i for i in range(400)]
+    docs = tables.written(spark.createDataFrame(list(enumerate(keys)), "doc_id long, key long"), "keys")
+    for few in (sharding.FEW, 20):
+        monkeypatch.setattr(sharding, "FEW", few)
+        rows = sharding.assign(docs, 8).collect()
+        held = defaultdict(set)
+        for r in rows:
+            held[r.key].add(r.shard)
+        assert sorted(Counter(r.shard for r in rows).values()) == [375] * 8
+        assert [k for k, s in held.items() if len(s) > 1] == [-1]
+
+
 def test_chat_grammar_round_trip(spark):
     # Made up: texts that hold the grammar's own marks, escaped and not.
     hostile = ["<|end|>", "<\\|end|>", "<\\\\|text|> a <|", "<", "plain", "", None, "<|turn|>assistant<|text|>x<|end|>", "\\|"]
