@@ -31,6 +31,8 @@ PERIOD = 256
 #: Characters from the sampled place on that a slot remembers, as one byte.
 GRAM = 4
 BANDS, BAND_SLOTS = 16, 4
+#: About how many fingerprints of a band make a block.
+BLOCK = 1024
 
 
 @lru_cache(1)
@@ -94,16 +96,27 @@ def similar_pairs(prints: DataFrame, least: float = 0.7) -> DataFrame:
     """Documents whose fingerprints agree in at least ``least`` of the slots, as pairs with their likeness.
 
     ``prints`` has ``doc_id`` and ``fingerprint``. Equal fingerprints form a class that its smallest
-    id stands for, and each member is paired with it. Classes that meet in a band are paired with the
-    smallest id there, so a band never yields all pairs.
+    id stands for, and each member is paired with it. Classes that meet in a band are all compared, block
+    against block, and only like ones leave a block as rows.
     """
+
+    def run(block: pa.Table) -> pa.Table:
+        ids = block.column("first").to_numpy()
+        slots = np.frombuffer(bytes.fromhex("".join(block.column("fingerprint").to_pylist())), np.uint8).reshape(-1, SLOTS)
+        equal = np.zeros((len(ids), len(ids)), np.int16)
+        for slot in slots.T:
+            equal += slot[:, None] == slot
+        a, b = np.nonzero((equal / SLOTS >= least) & (ids[:, None] < ids))
+        return pa.table({"a": ids[a], "b": ids[b], "likeness": equal[a, b] / SLOTS})
+
     slots = np.random.default_rng(21).permutation(SLOTS)[: BANDS * BAND_SLOTS].reshape(BANDS, BAND_SLOTS)
     key = lambda band: F.concat(F.lit(f"{band}:"), *[F.substring("fingerprint", int(2 * s + 1), 2) for s in slots[band]])
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     same = prints.join(classes, "fingerprint").where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"), F.lit(1.0).alias("likeness"))
     banded = classes.select("first", "fingerprint", F.explode(F.array(*map(key, range(BANDS)))).alias("band"))
-    heads = banded.groupBy("band").agg(F.min("first").alias("a"))
-    met = banded.join(heads, "band").where("first <> a").select("a", F.col("first").alias("b"), "fingerprint").distinct()
-    named = classes.select(F.col("first").alias("a"), F.col("fingerprint").alias("of_a"))
-    checked = met.join(named, "a").select("a", "b", likeness(F.col("of_a"), F.col("fingerprint")).alias("likeness")).where(F.col("likeness") >= least)
+    lengths = banded.groupBy("band").agg(F.floor((F.count("*") - 1) / BLOCK).alias("last"), F.count("*").alias("n")).where("n > 1")
+    block = F.pmod(F.xxhash64("first"), F.col("last") + 1)
+    dealt = banded.join(lengths, "band").select("band", "first", "fingerprint", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("other"))
+    met = dealt.select("band", "first", "fingerprint", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    checked = met.groupBy("band", "low", "high").applyInArrow(run, "a long, b long, likeness double").distinct()
     return same.union(checked)

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from barstack.llm import near_dedup
+from barstack.llm import edit_fingerprint, near_dedup
 
 
 def words(text):
@@ -60,3 +60,16 @@ def test_long_sets_link_components_whatever_other_pair_looks_likelier(spark):
     sets = spark.createDataFrame([(i, sorted(values[a:b].tolist())) for i, (a, b) in spans.items()], "doc_id long, shingles array<long>")
     families = spark.createDataFrame([(i, 0, i // 2 * 2, b - a) for i, (a, b) in spans.items()], "doc_id long, family long, component_id long, n_shingles long")
     assert [tuple(r) for r in near_dedup._family_links(families, sets, 85).distinct().collect()] == [(1, 3)]
+
+
+def test_like_fingerprints_are_found_beside_a_common_passage(spark, monkeypatch):
+    # Made-up fingerprints: all keep about 60% of one, and each two neighbours are near each other only.
+    monkeypatch.setattr(edit_fingerprint, "BLOCK", 16)
+    rng = np.random.default_rng(5)
+    changed = lambda of, share: np.where(rng.random(128) < share, rng.integers(0, 256, 128), of).astype(np.uint8)
+    base = rng.integers(0, 256, 128)
+    prints = [p for _ in range(40) for one in [changed(base, 0.4)] for p in (one, changed(one, 0.1))]
+    wanted = {(a, b) for b in range(80) for a in range(b) if (prints[a] == prints[b]).mean() >= 0.7}
+    rows = spark.createDataFrame([(i, p.tobytes().hex()) for i, p in enumerate(prints)], "doc_id long, fingerprint string")
+    found = edit_fingerprint.similar_pairs(rows).collect()
+    assert len(found) == len(wanted) >= 40 and {(r.a, r.b) for r in found} == wanted
