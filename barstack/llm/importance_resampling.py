@@ -139,7 +139,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
 
     Returns ``doc_id``, ``n_words``, ``n_features``, ``weight``, ``score``, ``eligible`` and ``rank`` (null if not drawn).
     """
-    found = weighed(docs, gains(bucket_counts(docs), bucket_counts(target)))
+    found = tables.written(weighed(docs, gains(bucket_counts(docs), bucket_counts(target))), "weights")
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")).cast("binary"), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 2.0**32
     noise = F.floor(-1000 * F.log(-F.log(uniform)))
