@@ -20,10 +20,10 @@ from __future__ import annotations
 
 import json
 import os
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,9 @@ from barstack.llm.text_arrays import slices, span_hashes, utf8
 SLICE_BYTES = 3 << 20
 #: Most rows of the pair counts that are sent to every executor at once.
 PAIR_ROWS = 2_000_000
+#: Different stretches that are encoded as one text.
+TOGETHER = 256
+COLUMNS = ["n_a", "n_b", "n_groups", "groups_sha256", "a", "b"]
 SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, a array<int>, b array<int>"
 
 
@@ -67,113 +70,152 @@ def piece_tokens(model: piece_model.PieceModel) -> list[bytes]:
     return [bytes([int(t[3:5], 16)]) if kind == piece_model.BYTE else t.replace(piece_model.SPACE_MARK, " ").encode() for t, _, kind in model.pieces]
 
 
-def groups(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Cut two rising lists of byte ends at common ones: how many of ``a`` and ``b`` are in the groups so far.
+def common_ends(a: np.ndarray, b: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Which of the rising byte ends ``a`` are in ``b`` as well; those at places ``last`` are known to be.
 
-    Both lists end at the same byte.
+    All parts between known common ends are worked on at once: each tries the end in its middle, then its
+    neighbours one by one, and is halved at the first that bisection finds in ``b``.
     """
-    found, parts = [], [(0, len(a), 0, len(b))]
-    while parts:
-        a0, a1, b0, b1 = parts.pop()
-        middle, i = (a0 + a1 - 2) // 2, -1
-        if b1 - b0 > 1:
-            for off in range(a1 - a0 - 1):
-                i = middle + (off + 1) // 2 * (1 if off % 2 else -1)
-                j = bisect_left(b, a[i], b0, b1 - 1)
-                if b[j] == a[i]:
-                    parts += [(i + 1, a1, j + 1, b1), (a0, i + 1, b0, j + 1)]
-                    break
-            else:
-                i = -1
-        if i < 0:
-            found.append((a1, b1))
-    return found
+    common = np.zeros(len(a), bool)
+    common[last] = True
+    high = np.flatnonzero(common)
+    low = np.concatenate([[0], high[:-1] + 1])
+    tried = np.zeros(len(low), np.int64)
+    while len(low):
+        left = tried < high - low
+        low, high, tried = low[left], high[left], tried[left]
+        i = (low + high - 1) // 2 + (tried + 1) // 2 * np.where(tried % 2, 1, -1)
+        hit = b[np.searchsorted(b, a[i])] == a[i]
+        common[i[hit]] = True
+        low, high = np.concatenate([low[~hit], low[hit], i[hit] + 1]), np.concatenate([high[~hit], i[hit], high[hit]])
+        tried = np.concatenate([tried[~hit] + 1, np.zeros(2 * hit.sum(), np.int64)])
+    return common
+
+
+class Side:
+    """One tokenizer with the bytes of its tokens, and their ids as text with a comma or a mark behind."""
+
+    def __init__(self, tokenizer: Tokenizer, tokens: list[bytes], mark: str):
+        self.tokenizer, self.tokens = tokenizer, tokens
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.written = [f"{i}{c}" for c in (",", mark) for i in range(len(tokens))]
+
+    def encode(self, texts: list[bytes]) -> list[list[int]]:
+        """The ids of each text, none if their bytes aren't those of the text."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+        return [ids if b"".join([self.tokens[i] for i in ids]) == t else [] for t, ids in zip(texts, found)]
+
+    def joined(self, found: list[list[int]], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids end to end and the byte at which each ends; a text without ids gets one that covers it."""
+        counts = np.array([len(ids) or 1 for ids in found])
+        ids = np.fromiter(chain.from_iterable(ids or [0] for ids in found), np.int64, counts.sum())
+        sizes = self.sizes[ids]
+        empty = np.array([not ids for ids in found])
+        sizes[(np.cumsum(counts) - 1)[empty]] = lengths[empty]
+        return ids, np.cumsum(sizes)
 
 
 class Aligner:
-    """Encodes texts with both tokenizers; made once in each Python process from their files' bytes."""
+    """Aligns texts under two tokenizers; made once in each Python process from their files' bytes."""
 
     def __init__(self, byte_content: bytes, piece_content: bytes, threads: int):
         pieces = piece_codec.codec(piece_content, threads)
         if pieces.rewrite or not pieces.cuts:
             raise ValueError("the piece model rewrites texts or has pieces that reach over spaces")
-        self.b, self.b_bytes = pieces.tokenizer, piece_tokens(pieces.model)
-        self.a, self.a_bytes = Tokenizer.from_buffer(byte_content), byte_tokens(byte_content)
-        self.a.encode_special_tokens = True
-
-    def encoded(self, texts: list[bytes]) -> Iterator[tuple[bytes, list[int], list[int]]]:
-        strings = [t.decode() for t in texts]
-        ids = [[e.ids for e in tool.encode_batch_fast(strings, add_special_tokens=False)] for tool in (self.a, self.b)]
-        return zip(texts, *ids)
+        plain = Tokenizer.from_buffer(byte_content)
+        plain.encode_special_tokens = True
+        self.a = Side(plain, byte_tokens(byte_content), "|")
+        self.b = Side(pieces.tokenizer, piece_tokens(pieces.model), ";")
+        self.written = pa.array(self.a.written + self.b.written, pa.binary())
+
+    def encode(self, data: bytes, limits: np.ndarray, open_end: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """Ids and byte ends under both tokenizers of stretches that lie end to end, and which of these fail.
+
+        Many stretches are encoded as one text. A text ends behind a stretch with an ``open_end``, which might run
+        into the next; if its tokens don't give it back, its stretches are tried alone.
+        """
+        last = open_end | (np.arange(1, len(limits)) % TOGETHER == 0)
+        last[-1:] = True
+        while True:
+            cuts = np.concatenate([[0], limits[1:][last]])
+            texts = [data[i:j] for i, j in zip(cuts[:-1], cuts[1:])]
+            a, b = self.a.encode(texts), self.b.encode(texts)
+            failed = np.array([not (x and y) for x, y in zip(a, b)], bool)
+            alone = np.diff(np.flatnonzero(last), prepend=-1) == 1
+            text_of = np.cumsum(last) - last
+            if not (failed & ~alone).any():
+                return self.a.joined(a, np.diff(cuts)), self.b.joined(b, np.diff(cuts)), failed[text_of]
+            last |= failed[text_of]
 
     def align(self, column: pa.Array) -> pa.RecordBatch:
         """Counts, digest of the groups and linked ids of each text."""
         data, offsets = utf8(column)
         starts, ends = stretches(data, offsets)
+        if not len(starts):
+            return self._empty(len(column))
         rows = np.searchsorted(offsets, starts, side="right") - 1
         _, where, number = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-
-        a_ids, b_ids, a_ends, b_ends, sizes, written = [], [], [], [], [], []
-        at = 0
-        for text, a, b in self.encoded([data[starts[i] : ends[i]].tobytes() for i in where]):
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if b"".join(a_parts) != text or b"".join(b_parts) != text:
-                sizes.append((0, 0, 0))
-                written.append("")
-                continue
-            a_end, b_end = _ends(a_parts), _ends(b_parts)
-            cuts = groups(a_end, b_end)
-            a_text, b_text, i, j, parts = list(map(str, a)), list(map(str, b)), 0, 0, []
-            for k, m in cuts:
-                parts.append(",".join(a_text[i:k]) + "|" + ",".join(b_text[j:m]))
-                i, j = k, m
-            written.append(";".join(parts))
-            sizes.append((len(a), len(b), len(cuts)))
-            a_ids += a
-            b_ids += b
-            a_ends += [at + e for e in a_end]
-            b_ends += [at + e for e in b_end]
-            at += len(text)
-
-        sizes = np.array(sizes, np.int64).reshape(-1, 3)
-        good = np.bincount(rows[sizes[number, 0] == 0], minlength=len(column)) == 0
+        lengths = ends[where] - starts[where]
+        limits = np.concatenate([[0], np.cumsum(lengths)])
+        distinct = data[np.repeat(starts[where] - limits[:-1], lengths) + np.arange(limits[-1])]
+        (a, a_end), (b, b_end), failed = self.encode(distinct.tobytes(), limits, ~_visible(distinct)[limits[1:]])
+
+        a_upto, b_upto = np.searchsorted(a_end, limits, side="right"), np.searchsorted(b_end, limits, side="right")
+        if (a_end[a_upto[1:] - 1] != limits[1:]).any() or (b_end[b_upto[1:] - 1] != limits[1:]).any():
+            raise ValueError("a token reaches over the start of a run of spaces")
+        a_cut = common_ends(a_end, b_end, a_upto[1:] - 1)
+        b_cut = np.zeros(len(b), bool)
+        b_cut[np.searchsorted(b_end, a_end[a_cut])] = True
+        good = np.bincount(rows[failed[number]], minlength=len(column)) == 0
         good &= offsets[1:] > offsets[:-1]
-        totals = np.stack([np.bincount(rows, sizes[number, k], len(column)) for k in range(3)]).astype(np.int64) * good
+
+        total = lambda each: pa.array(np.bincount(rows, each[number], len(column)).astype(np.int64) * good)
+        n_groups = np.diff(np.concatenate([[0], np.cumsum(a_cut)])[a_upto])
+        digests = self._digests(a, b, a_cut, b_cut, a_upto + b_upto, number, np.searchsorted(rows, np.arange(len(offsets))), good)
 
         # Every end of a token of either side closes one overlap of two tokens.
-        links = np.union1d(np.array(a_ends, np.int64), np.array(b_ends, np.int64))
-        linked_a = np.array(a_ids, np.int32)[np.searchsorted(a_ends, links)]
-        linked_b = np.array(b_ids, np.int32)[np.searchsorted(b_ends, links)]
-        lengths = np.where(sizes[:, 0] > 0, ends[where] - starts[where], 0)
-        bounds = np.searchsorted(links, np.concatenate([[0], np.cumsum(lengths)]), side="right")
+        links = np.union1d(a_end, b_end)
+        bounds = np.searchsorted(links, limits, side="right")
         first, count = bounds[:-1][number], np.diff(bounds)[number] * good[rows]
         taken = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
         edges = pa.array(np.concatenate([[0], np.cumsum(np.bincount(rows, count, len(column)))]).astype(np.int32))
+        linked = [ids[np.searchsorted(end, links)].astype(np.int32)[taken] for ids, end in ((a, a_end), (b, b_end))]
+        lists = [pa.ListArray.from_arrays(edges, pa.array(side)) for side in linked]
+        return pa.RecordBatch.from_arrays([total(np.diff(a_upto)), total(np.diff(b_upto)), total(n_groups), digests, *lists], COLUMNS)
+
+    def _digests(self, a: np.ndarray, b: np.ndarray, a_cut: np.ndarray, b_cut: np.ndarray, upto: np.ndarray, number: np.ndarray, limits: np.ndarray, good: np.ndarray) -> pa.Array:
+        """SHA-256 of each text's groups, written as ids of ``a``, a bar, ids of ``b``, with semicolons between groups."""
+        place = np.empty(len(a) + len(b), np.int64)
+        a_before, b_before = np.flatnonzero(a_cut) + 1, np.concatenate([[0], np.flatnonzero(b_cut) + 1])
+        place[np.arange(len(a)) + b_before[np.cumsum(a_cut) - a_cut]] = a + a_cut * len(self.a.tokens)
+        place[np.arange(len(b)) + a_before[np.cumsum(b_cut) - b_cut]] = b + b_cut * len(self.b.tokens) + len(self.a.written)
+        _, ends, text = self.written.take(pa.array(place)).buffers()
+        edges = np.frombuffer(ends, np.int32)[upto]
+        written = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), text]).take(pa.array(number))
+        _, ends, text = written.buffers()
+        edges, text = np.frombuffer(ends, np.int32)[limits], memoryview(text)
+        return pa.array([sha256(text[i : j - 1]).hexdigest() if ok else "" for i, j, ok in zip(edges[:-1], edges[1:], good)], pa.string())
+
+    @staticmethod
+    def _empty(n: int) -> pa.RecordBatch:
+        zeros, lists = pa.array(np.zeros(n, np.int64)), pa.array([[]] * n, pa.list_(pa.int32()))
+        return pa.RecordBatch.from_arrays([zeros, zeros, zeros, pa.array([""] * n, pa.string()), lists, lists], COLUMNS)
+
+
+def _visible(data: np.ndarray) -> np.ndarray:
+    """For each place, the one behind the last byte too, whether a visible character ends there.
 
-        limits = np.searchsorted(rows, np.arange(len(offsets)))
-        numbers = number.tolist()
-        digests = [sha256(";".join([written[k] for k in numbers[i:j]]).encode()).hexdigest() if ok else "" for i, j, ok in zip(limits[:-1], limits[1:], good)]
-        lists = [pa.ListArray.from_arrays(edges, pa.array(side[taken])) for side in (linked_a, linked_b)]
-        return pa.RecordBatch.from_arrays([*map(pa.array, totals), pa.array(digests, pa.string()), *lists], ["n_a", "n_b", "n_groups", "groups_sha256", "a", "b"])
-
-
-def _ends(parts: list[bytes]) -> list[int]:
-    end, ends = 0, []
-    for part in parts:
-        end += len(part)
-        ends.append(end)
-    return ends
+    Only ASCII characters and those of two bytes from U+00C0 on are taken for visible, since some longer ones are spaces.
+    """
+    visible = np.zeros(len(data) + 1, bool)
+    visible[1:] = (data > 0x20) & (data < 0x7F)
+    visible[2:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+    return visible
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the parts of texts that begin at a space behind a visible character.
-
-    Only ASCII characters and those of two bytes from U+00C0 on are taken for visible, since some longer ones are spaces.
-    """
-    visible = np.zeros(len(data), bool)
-    visible[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    visible[2:] |= (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
-    cut = (data == 0x20) & visible
+    """Starts and ends of the parts of texts that begin at a space behind a visible character."""
+    cut = (data == 0x20) & _visible(data)[:-1]
     cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     starts = np.flatnonzero(cut)
     return starts, np.append(starts[1:], len(data))[: len(starts)]
@@ -192,7 +234,7 @@ def align(docs: DataFrame, byte_path: str | None = None, piece_path: str | None
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
             made = _aligner(*contents, threads).align(part.column("text"))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *made.columns], ["doc_id", *made.schema.names])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *made.columns], ["doc_id", *COLUMNS])
 
     text = F.when(F.col("text") != "", F.concat(F.lit(" "), F.col("text")))
     return docs.select("doc_id", text.alias("text")).mapInArrow(run, SCHEMA)
