@@ -26,8 +26,8 @@ from barstack.llm import tables
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 10
 SHINGLE = 5
-#: Most rows with places to compare that are sent to every executor.
-NEAR_ROWS = 20_000
+#: Most documents with places to compare that are sent to every executor.
+NEAR_ROWS = 5_000
 
 
 def words_of(text: Column) -> Column:
@@ -100,8 +100,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     near = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length", "window", "items"))).alias("_near"))
     near = tables.written(near, "benchmark-places")
     same = F.filter("_near", lambda x: plain(F.slice("_words", x["start"] + 1, x["length"])) == x["window"])
-    read = docs.select("doc_id", words_of(F.col("text")).alias("_words")).join(tables.small(near, NEAR_ROWS), "doc_id", "left")
-    spans = read.select("doc_id", F.size("_words").cast("long").alias("n_words"), F.coalesce(same, F.array()).alias("_spans"))
+    read = docs.select("doc_id", "text").join(tables.small(near, NEAR_ROWS), "doc_id", "left")
+    spans = read.withColumn("_words", words_of(F.col("text"))).select("doc_id", F.size("_words").cast("long").alias("n_words"), F.coalesce(same, F.array()).alias("_spans"))
     return spans.select(
         "doc_id",
         "n_words",
