@@ -34,7 +34,20 @@ def exact_avg(c: Column | str) -> Column:
     return F.avg(exact(c))
 
 
-def pct_change(new: Column | str, old: Column | str) -> Column:
-    """``(new - old) / old * 100`` in decimal arithmetic; null for a zero or null base."""
-    o = exact(old)
-    return F.try_divide(exact(new) - o, F.nullif(o, F.lit(0).cast(PRICE_DECIMAL))) * 100
+def rounded_ratio(part: Column, whole: Column, places: int, times: int = 1) -> Column:
+    """``times * part / whole`` of two decimals, rounded half away from zero; null for a zero ``whole``.
+
+    A decimal quotient would be rounded to its type before it is rounded to ``places``. So the last digit
+    comes from the binary quotient and is settled by comparing products, which are exact.
+    """
+    unit = times * 10**places
+    p, w = F.abs(part), F.abs(whole)
+    near = F.round(F.try_divide(p.cast("double"), w.cast("double")) * unit, 0).try_cast("decimal(18,0)")
+    step = F.when(2 * unit * p < (2 * near - 1) * w, -1).when(2 * unit * p >= (2 * near + 1) * w, 1).otherwise(0)
+    size = (near + step).cast("double") / 10**places
+    return F.when((part < 0) != (whole < 0), F.lit(0.0) - size).otherwise(size)
+
+
+def pct_change(new: Column | str, old: Column | str, places: int) -> Column:
+    """``(new - old) / old * 100`` rounded half away from zero; null for a zero or null base."""
+    return rounded_ratio(exact(new) - exact(old), exact(old), places, times=100)

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barstack.functions.numeric import exact, exact_avg, rounded
+from barstack.functions.numeric import exact, exact_avg, pct_change, rounded
 from barstack.functions.stats import corr
 from barstack.operators.fact import FACT_CTE
 from barstack.operators.staging import STAGED_BARS_CTE
@@ -71,7 +71,7 @@ def annual_summary(fact: DataFrame) -> DataFrame:
         rounded(exact(F.max("close")), 2).alias("high_close"),
         rounded(exact_avg("close"), 2).alias("avg_close"),
         F.sum("volume").alias("total_volume"),
-        rounded((F.try_divide(exact(last), exact(first)) - 1) * 100, 2).alias("year_return_pct"),
+        pct_change(last, first, 2).alias("year_return_pct"),
     )
 
 

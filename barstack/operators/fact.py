@@ -27,7 +27,7 @@ def intraday_measures() -> list:
     """Daily range to 2 places and open-to-close percent change to 4 places."""
     return [
         rounded(exact("high") - exact("low"), 2).alias("daily_range"),
-        rounded(pct_change("close", "open"), 4).alias("pct_change"),
+        pct_change("close", "open", 4).alias("pct_change"),
     ]
 
 

@@ -37,7 +37,11 @@ def _number(cell: Column, strip_commas: bool = True) -> Column:
 
 
 def wide_years_to_long(lines: DataFrame, prefix: str = WIDE_PREFIX, label: str = "world") -> DataFrame:
-    """World production per year from exports with years across the columns."""
+    """World production per year from exports with years across the columns.
+
+    Data lines may have more leading cells than the header, so a value's year is counted from the label:
+    the cell behind it belongs to the header's first year.
+    """
     rows = lines.filter(F.col("file_name").startswith(prefix)).select(
         "file_name", "ln", split_cells(F.col("line")).alias("cells")
     )
@@ -45,12 +49,14 @@ def wide_years_to_long(lines: DataFrame, prefix: str = WIDE_PREFIX, label: str =
     header = rows.groupBy("file_name").agg(
         F.max(F.struct(n_years.alias("n"), (-F.col("ln")).alias("neg_ln"), F.col("cells"))).alias("h")
     ).select("file_name", (-F.col("h.neg_ln")).alias("header_ln"), F.col("h.cells").alias("hcells"))
-    years = header.select("file_name", "header_ln", F.posexplode("hcells").alias("pos", "cell")).filter(
+    from_first = lambda cells, before: F.slice(cells, before + 1, F.greatest(F.size(cells) - before, F.lit(0)))
+    leading = F.array_position(F.transform("hcells", lambda c: c.rlike(YEAR_CELL)), True).cast("int") - 1
+    years = header.filter(leading >= 0).select("file_name", "header_ln", F.posexplode(from_first(F.col("hcells"), leading)).alias("pos", "cell")).filter(
         F.col("cell").rlike(YEAR_CELL)
     ).select("file_name", "header_ln", "pos", F.col("cell").cast("int").alias("year"))
     row_label = F.try_element_at(F.filter("cells", lambda c: (c != "") & ~c.rlike(NUMERIC_LOOKING)), F.lit(1))
     world = rows.filter(F.lower(row_label).contains(label.lower())).select(
-        "file_name", "ln", F.posexplode("cells").alias("pos", "cell")
+        "file_name", "ln", F.posexplode(from_first(F.col("cells"), F.array_position("cells", row_label).cast("int"))).alias("pos", "cell")
     )
     values = world.join(years, ["file_name", "pos"]).filter(F.col("ln") > F.col("header_ln"))
     return (
@@ -110,12 +116,15 @@ def named_series_extract(
     return parsed.groupBy("file_name", "year").agg(F.max("v").alias("production"))
 
 
+def production_by_file(lines: DataFrame) -> DataFrame:
+    """World production per export file and year, whatever the file's layout."""
+    return wide_years_to_long(lines).unionByName(pairs_to_long(lines)).unionByName(named_series_extract(lines))
+
+
 def annual_production(lines: DataFrame) -> DataFrame:
     """One production figure per year: the largest over all files and layouts."""
     return (
-        wide_years_to_long(lines)
-        .unionByName(pairs_to_long(lines))
-        .unionByName(named_series_extract(lines))
+        production_by_file(lines)
         .groupBy("year")
         .agg(F.max("production").alias("production"))
     )

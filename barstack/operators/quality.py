@@ -7,11 +7,13 @@ row per check.  Coverage and calendar checks run on staged bars.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barstack.functions.parsing import PRICE_NULL_TOKENS, is_missing, is_plain_numeral, parse_trade_date, plain_double
-from barstack.functions.numeric import exact_avg, rounded
+from barstack.functions.parsing import CSV_NULL_TOKENS, INDICATOR_NULL_TOKENS, PRICE_NULL_TOKENS, is_missing, is_plain_numeral, null_tokens, parse_trade_date, plain_double
+from barstack.functions.numeric import exact_avg, rounded, rounded_ratio
 from barstack.operators.indicators import OBSERVATIONS_CTE
 from barstack.operators.prices import CLEAN_PRICES_CTE
 from barstack.operators.staging import STAGED_BARS_CTE, TRADE_DATE_SQL
@@ -23,17 +25,18 @@ QUALITY_LOG_COLUMNS = [
 
 
 def raw_quality_checks(raw: DataFrame, run_ts: str) -> DataFrame:
-    """Six graded checks per symbol over raw price rows, as quality-log rows.
+    """Six graded checks per symbol over raw price rows, as quality-log rows; null tokens count as missing.
 
     ``run_ts`` is the run time (``yyyy-MM-dd HH:mm:ss``) stamped on every row;
     ``check_id`` is a hash of run time, symbol and check, unique per row.
     """
     o, h, lo, c = (plain_double(x) for x in ("open", "high", "low", "close"))
+    raw = raw.select("symbol", *[null_tokens(x, CSV_NULL_TOKENS).alias(x) for x in ("date", "open", "high", "low", "close", "volume")])
     low_above_high = lo > h
     ohlc = low_above_high | (o > h) | (o < lo) | (c > h) | (c < lo)
     per_symbol = raw.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("date").isNull() | (F.trim("date") == "")).alias("blank_dates"),
+        F.count_if(F.col("date").isNull()).alias("blank_dates"),
         F.count_distinct("date").alias("distinct_dates"),
         F.max(F.col("date").isNull().cast("int")).alias("null_date_group"),
         F.count_if(F.col("close").isNull() | F.col("volume").isNull()).alias("null_values"),
@@ -203,6 +206,36 @@ def quality_report(raw: DataFrame, flagged: DataFrame) -> DataFrame:
     )
 
 
+def indicator_quality(raw: DataFrame, obs: DataFrame) -> DataFrame:
+    """Landed rows against cleaned observations per indicator series, in the columns of :func:`quality_report`."""
+    landed = raw.groupBy("series").agg(F.count("*").alias("raw_rows"), F.count_if(is_missing("value", INDICATOR_NULL_TOKENS)).alias("_missing"))
+    kept = obs.groupBy("series").agg(F.count("*").alias("clean_rows"), F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"))
+    clean = F.coalesce("clean_rows", F.lit(0))
+    return landed.join(kept, "series", "left").select(
+        F.col("series").alias("dataset"), "raw_rows", clean.alias("clean_rows"), (F.col("raw_rows") - clean).alias("dropped_rows"),
+        F.lit(0).cast("bigint").alias("outliers"), "first_date", "last_date",
+        rounded_ratio(F.col("_missing").cast("decimal(20,0)"), F.col("raw_rows").cast("decimal(20,0)"), 2, times=100).alias("missing_pct"),
+    )
+
+
+def export_quality(lines: DataFrame, production: DataFrame) -> DataFrame:
+    """Lines against the years read from them per export file; ``production`` has a row per file and year."""
+    years = production.groupBy("file_name").agg(F.count_distinct("year").alias("clean_rows"), F.min("year").alias("_first"), F.max("year").alias("_last"))
+    landed = lines.groupBy("file_name").agg(F.count("*").alias("raw_rows"))
+    new_year = lambda year: F.make_date(year, F.lit(1), F.lit(1))
+    return landed.join(years, "file_name", "left").select(
+        F.col("file_name").alias("dataset"), "raw_rows", F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"),
+        F.lit(None).cast("bigint").alias("dropped_rows"), F.lit(0).cast("bigint").alias("outliers"),
+        new_year("_first").alias("first_date"), new_year("_last").alias("last_date"), F.lit(None).cast("double").alias("missing_pct"),
+    )
+
+
+def study_quality_report(prices: DataFrame, indicators: DataFrame, exports: DataFrame) -> DataFrame:
+    """The three quality reports under one another, each row with its ``source``."""
+    named = {"price": prices.withColumnRenamed("symbol", "dataset"), "indicator": indicators, "export": exports}
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(source).alias("source"), "*") for source, rows in named.items()])
+
+
 # Reference SQL (DuckDB) for the calendar checks on staged bars.
 WEEKEND_ROWS_SQL = "WITH " + STAGED_BARS_CTE + """
 SELECT symbol, trade_date, close, strftime(trade_date, '%A') AS day_name FROM staged WHERE dayofweek(trade_date) IN (0, 6)"""

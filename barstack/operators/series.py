@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barstack.functions.numeric import exact, rounded
+from barstack.functions.numeric import exact, pct_change, rounded
 from barstack.operators.fact import FACT_CTE
 from barstack.operators.staging import STAGED_BARS_CTE
 
@@ -52,7 +52,7 @@ def drawdown(fact: DataFrame) -> DataFrame:
     """Running peak close and percent below it, per symbol and day."""
     return _with_peak(fact).select(
         "symbol", "trade_date", "close", "running_peak",
-        rounded((exact("close") - exact("running_peak")) / exact("running_peak") * 100, 2).alias("drawdown_pct"),
+        pct_change("close", "running_peak", 2).alias("drawdown_pct"),
     )
 
 
@@ -82,7 +82,7 @@ def within_year_return(fact: DataFrame) -> DataFrame:
         .agg(first.alias("first_close"), last.alias("last_close"))
         .withColumn(
             "return_pct",
-            rounded(F.try_divide(exact("last_close") - exact("first_close"), exact("first_close")) * 100, 2),
+            pct_change("last_close", "first_close", 2),
         )
     )
 
@@ -98,7 +98,7 @@ def year_end_return(bars: DataFrame) -> DataFrame:
         .filter(F.col("_prev").isNotNull())
         .select(
             "symbol", "year", "year_end_close",
-            rounded((F.try_divide(exact("year_end_close"), exact("_prev")) - 1) * 100, 1).alias("return_pct"),
+            pct_change("year_end_close", "_prev", 1).alias("return_pct"),
         )
     )
 

@@ -28,8 +28,8 @@ BAR_COLUMNS = [
 LATEST_FIRST = ["_loaded_at", "close", "high", "low", "open", "volume", *COMPANION_COLUMNS, "_file_name"]
 
 
-def typed_bars(raw: DataFrame) -> DataFrame:
-    """Cast the text columns of raw price rows; failures become null."""
+def typed_bars(raw: DataFrame, keep: list[str] = []) -> DataFrame:
+    """Cast the text columns of raw price rows; failures become null. Columns to ``keep`` pass unchanged."""
     return raw.select(
         F.col("symbol"),
         parse_trade_date("date").alias("trade_date"),
@@ -38,6 +38,7 @@ def typed_bars(raw: DataFrame) -> DataFrame:
         *[plain_double(c).alias(c) for c in COMPANION_COLUMNS],
         F.col("_file_name"),
         F.col("_loaded_at"),
+        *keep,
     )
 
 

@@ -10,11 +10,14 @@ shared scratch area and return the table read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barstack.operators import daily_stats as ds
+from barstack.operators import episodes as ep
+from barstack.operators import exposure as ex
 from barstack.operators import hypothesis as hy
 from barstack.operators import pairs as pr
 from barstack.operators import prices as px
@@ -23,7 +26,7 @@ from barstack.operators import series as se
 from barstack.operators.fact import market_fact
 from barstack.operators.indicators import clean_indicator
 from barstack.operators.staging import BAR_COLUMNS, staged_bars
-from barstack.plans.layers import Layers
+from barstack.plans.layers import Layers, RunLog
 from barstack.session import fresh_dir
 from barstack.sources import tables
 
@@ -72,9 +75,13 @@ def run_daily_batch(spark: SparkSession, folder: str, layers: Layers, run_ts: st
     """Audit raw rows, stage bars, rebuild the fact table and serve the annual summary.
 
     Every table step replaces its table and the audit appends under the run
-    time, so a re-run after a stop at any step converges to the same tables.
+    time, so a re-run after a stop at any step converges to the same tables. An audit that fails is
+    reported and doesn't keep the tables from being built.
     """
-    append_quality_checks(spark, folder, layers, run_ts or _now())
+    try:
+        append_quality_checks(spark, folder, layers, run_ts or _now())
+    except Exception:
+        logging.getLogger(__name__).exception("the quality audit failed")
     build_staged(spark, folder, layers)
     fact_table = build_fact(spark, layers)
     return ds.annual_summary(fact_table)
@@ -109,7 +116,13 @@ def normalize_volumes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return qa.raw_profile(tables.market_raw(spark, folder))
+    """Profile the raw rows of every symbol and log the step."""
+    layers = Layers(fresh_dir(spark, "profile"))
+    profile, n = layers.write_counted(qa.raw_profile(tables.market_raw(spark, folder)), "raw_profile")
+    run_log = RunLog(spark, layers)
+    run_log.log(3, "RAW", "profile_raw", "RAW.PROFILE", n, "OK")
+    run_log.flush()
+    return profile
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,6 +264,14 @@ def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     return se.max_drawdown(fact(spark, folder, QUOTED))
 
 
+def drawdown_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return ep.drawdown_episodes(staged(spark, folder, CLOSES))
+
+
+def cross_signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return ep.cross_signal_backtest(fact(spark, folder, QUOTED))
+
+
 def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return se.volume_anomalies(fact(spark, folder, QUOTED))
 
@@ -335,5 +356,14 @@ def cross_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return pr.cross_source_agreement(staged(spark, folder))
 
 
+def driver_exposure_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged bars are written first, since both sides of each pair come from them."""
+    return ex.driver_exposure(build_staged(spark, folder, Layers(fresh_dir(spark, "exposure"))))
+
+
+def spread_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.spread_zscore(Layers(fresh_dir(spark, "spread")).write(staged(spark, folder, CLOSES), "staged_closes"))
+
+
 def rebase_index(spark: SparkSession, folder: str) -> DataFrame:
     return pr.rebase_index(pr.aligned_panel(staged(spark, folder, QUOTED)))

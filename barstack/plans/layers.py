@@ -62,6 +62,12 @@ class Layers:
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
+    def append_counted(self, df: DataFrame, name: str) -> int:
+        """Append ``df`` and return how many rows that were, observed while they are written."""
+        seen = Observation(f"appended_{name}")
+        self.append(df.observe(seen, F.count(F.lit(1)).alias("n")), name)
+        return int(seen.get["n"])
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
 

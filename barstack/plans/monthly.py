@@ -16,6 +16,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barstack.operators import exposure as ex
 from barstack.operators import hypothesis as hy
 from barstack.operators import models as md
 from barstack.operators import monthly as mo
@@ -140,6 +141,26 @@ class MonthlyStudy:
             F.col("run_id") == self.run_log.run_id
         ).drop("run_id")
 
+    def hypothesis_report(self) -> DataFrame:
+        """Publish the test results with readouts; the log says how many are significant or underpowered."""
+        report, n = self.layers.write_counted(rp.hypothesis_report(self.hypotheses()), "hypothesis_report")
+        rejected, weak = report.agg(F.count_if(F.col("verdict_95") == "REJECT H0"), F.count_if(F.col("power_flag") != "ADEQUATE")).first()
+        message = f"{rejected} of {n} tests reject H0; {weak} are underpowered"
+        self.run_log.log(7, "ANALYTICS", "hypothesis_report", "ANALYTICS.HYPOTHESIS_REPORT", n, "OK" if n == 6 else "WARN", message)
+        self.run_log.flush()
+        return report
+
+    @_logged(3, "CLEAN", "quality_report", "CLEAN.QUALITY_REPORT")
+    def quality_report(self) -> DataFrame:
+        """Raw against clean rows of every dataset that the study reads."""
+        lines, landed = tables.production_lines(self.spark, self.folder), tables.indicator_raw(self.spark, self.folder)
+        report = qa.study_quality_report(
+            qa.quality_report(self.raw(), px.flag_outliers(self.clean_prices())),
+            qa.indicator_quality(landed, self.observations()),
+            qa.export_quality(lines, prod.production_by_file(lines)),
+        )
+        return self._write("quality_report", report, "quality_report")
+
     @_logged(8, "ANALYTICS", "recommendations", "ANALYTICS.RECOMMENDATIONS")
     def recommendations(self) -> DataFrame:
         return self._write("recommendations", rp.recommendations(self.hypotheses()), "recommendations")
@@ -147,8 +168,10 @@ class MonthlyStudy:
     def brief(self) -> DataFrame:
         return rp.executive_brief(self.signals(), self.recommendations())
 
+    @_logged(9, "ANALYTICS", "executive_dashboard", "ANALYTICS.EXECUTIVE_DASHBOARD")
     def dashboard(self) -> DataFrame:
-        return rp.executive_dashboard(self.signals(), self.monthly_fact(), tables.market_events(self.spark, self.folder))
+        events = tables.market_events(self.spark, self.folder)
+        return self._write("dashboard", rp.executive_dashboard(self.signals(), self.monthly_fact(), events), "executive_dashboard")
 
     def run(self) -> DataFrame:
         """Every step in order; returns the executive brief."""
@@ -161,6 +184,7 @@ class MonthlyStudy:
         self.regime_profile()
         self.hypotheses()
         self.recommendations()
+        self.dashboard()
         return self.brief()
 
 
@@ -205,6 +229,14 @@ def period_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return pr.period_overlap(a, b)
 
 
+def indicator_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly tables are written first, since each is compared with its own month before and with the other."""
+    layers = Layers(fresh_dir(spark, "lead-lag"))
+    prices = layers.write(px.monthly_price_stats(px.clean_prices(tables.market_raw(spark, folder))), "monthly_prices")
+    indicators = layers.write(indicator_monthly(clean_indicator(tables.indicator_raw(spark, folder))), "indicators_monthly")
+    return ex.indicator_lead_lag(prices, indicators)
+
+
 def wide_years_to_long(spark: SparkSession, folder: str) -> DataFrame:
     return prod.wide_years_to_long(tables.production_lines(spark, folder))
 
@@ -245,6 +277,14 @@ def hypothesis_suite(spark: SparkSession, folder: str) -> DataFrame:
     return study(spark, folder).hypotheses()
 
 
+def hypothesis_report(spark: SparkSession, folder: str) -> DataFrame:
+    return study(spark, folder).hypothesis_report()
+
+
+def study_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return study(spark, folder).quality_report()
+
+
 def recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return study(spark, folder).recommendations().select(
         "rec_id", "evidence", "theme", "confidence", "recommended_action", "power_flag", "p_value"

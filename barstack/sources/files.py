@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barstack.functions.parsing import CSV_NULL_TOKENS, null_tokens
+from barstack.functions.parsing import CSV_NULL_TOKENS, INDICATOR_NULL_TOKENS, null_tokens
 from barstack.operators.production import split_cells
 from barstack.sources.tables import RAW_PRICE_COLUMNS
 
@@ -43,17 +43,11 @@ def _escape(s: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\-" else ch for ch in s)
 
 
-def load_price_csv(spark: SparkSession, root: str, manifest: DataFrame, columns: list[str] = CSV_COLUMNS,
-                   tokens: list[str] = CSV_NULL_TOKENS) -> DataFrame:
-    """Price CSV files under ``root`` by column position, as text, with lineage.
+def _positioned_csv(spark: SparkSession, root: str, columns: list[str], tokens: list[str]) -> DataFrame:
+    """Well-formed data lines of the CSV files under ``root``: each file's ``path``, then its fields by position.
 
-    ``manifest`` has one row per file: ``path`` (relative to ``root``) and
-    the lineage to stamp on its rows, ``_file_name`` (the landed name),
-    ``symbol``, ``_loaded_at`` and ``_run_id``.  Values are
-    trimmed and null tokens nulled; surplus trailing columns are ignored and
-    lines with too few fields are dropped.  Callers should write the result
-    (as :func:`barstack.plans.layers.publish` does) before projecting it:
-    the malformed-line test needs every column parsed.
+    Values are trimmed and null tokens nulled, surplus columns are ignored, and lines with too few fields
+    are dropped whichever columns are used later: every line is parsed in full.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns] + [T.StructField(CORRUPT, T.StringType())])
     df = (
@@ -61,6 +55,7 @@ def load_price_csv(spark: SparkSession, root: str, manifest: DataFrame, columns:
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("columnPruning", False)
         .option("recursiveFileLookup", True)
         .option("ignoreLeadingWhiteSpace", True)
         .option("ignoreTrailingWhiteSpace", True)
@@ -69,9 +64,29 @@ def load_price_csv(spark: SparkSession, root: str, manifest: DataFrame, columns:
     )
     # Malformed lines are either short (dropped) or long (kept: extra fields ignored).
     n_fields = F.size(F.split(F.col(CORRUPT), r',(?=(?:[^"]*"[^"]*")*[^"]*$)'))
-    kept = df.filter(F.col(CORRUPT).isNull() | (n_fields >= len(columns)))
-    return kept.join(manifest, "path", "inner").select(
-        "symbol", *[null_tokens(c, tokens).alias(c) for c in columns], "_file_name", "_loaded_at", "_run_id"
+    return df.filter(F.col(CORRUPT).isNull() | (n_fields >= len(columns))).select("path", *[null_tokens(c, tokens).alias(c) for c in columns])
+
+
+def load_price_csv(spark: SparkSession, root: str, manifest: DataFrame, columns: list[str] = CSV_COLUMNS,
+                   tokens: list[str] = CSV_NULL_TOKENS) -> DataFrame:
+    """Price CSV files under ``root`` by column position, as text, with lineage.
+
+    ``manifest`` has one row per file: ``path`` (relative to ``root``) and
+    the lineage to stamp on its rows, ``_file_name`` (the landed name),
+    ``symbol``, ``_loaded_at`` and ``_run_id``.
+    """
+    return _positioned_csv(spark, root, columns, tokens).join(manifest, "path").select(
+        "symbol", *columns, "_file_name", "_loaded_at", "_run_id"
+    )
+
+
+def load_indicator_csv(spark: SparkSession, root: str, manifest: DataFrame, tokens: list[str] = INDICATOR_NULL_TOKENS) -> DataFrame:
+    """Indicator CSV files under ``root``, with a date and a value per line, as text, with lineage.
+
+    ``manifest`` gives each file's ``path``, ``series``, ``_source_file``, ``_loaded_at`` and ``_run_id``.
+    """
+    return _positioned_csv(spark, root, ["obs_date", "value"], tokens).join(manifest, "path").select(
+        "series", "obs_date", "value", "_source_file", "_loaded_at", "_run_id"
     )
 
 
@@ -127,7 +142,7 @@ def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
         rel = st.getPath().toString()[len(prefix):]
         if any(part.startswith((".", "_")) for part in rel.split("/")):
             continue
-        modified = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None)
+        modified = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc)
         rows.append((rel, int(st.getLen()), modified))
     return spark.createDataFrame(rows, "path string, size_bytes bigint, modified timestamp")
 
