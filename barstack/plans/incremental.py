@@ -43,8 +43,8 @@ def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "upsert")
-    table = streams.VersionedTable(spark, os.path.join(root, "staged_bars"))
-    table.commit(staged_bars(tables.market_raw(spark, folder)), 0)
+    table = streams.BucketedTable(spark, os.path.join(root, "staged_bars"))
+    table.write(staged_bars(tables.market_raw(spark, folder)), 0)
     query = streams.stream_upsert(
         streams.raw_stream(spark, folder, "market_updates"), table, os.path.join(root, "checkpoint")
     )
@@ -54,10 +54,10 @@ def stream_upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "refresh")
-    bars = streams.VersionedTable(spark, os.path.join(root, "staged_bars"))
-    fact = streams.VersionedTable(spark, os.path.join(root, "market_fact"))
-    bars.commit(staged_bars(tables.market_raw(spark, folder)), 0)
-    fact.commit(market_fact(bars.read()), 0)
+    bars = streams.BucketedTable(spark, os.path.join(root, "staged_bars"))
+    fact = streams.BucketedTable(spark, os.path.join(root, "market_fact"))
+    bars.write(staged_bars(tables.market_raw(spark, folder)), 0)
+    fact.write(market_fact(bars.read()), 0)
     query = streams.stream_refresh(
         streams.raw_stream(spark, folder, "market_updates"), bars, fact,
         os.path.join(root, "quality_log"), os.path.join(root, "checkpoint"),

@@ -4,12 +4,11 @@
   appends it to a Parquet sink (exactly once through the sink's log and the
   checkpoint).
 * :func:`stream_upsert` merges each micro-batch of correction rows into the
-  staged bars.  Every batch writes a complete new version of the table into
-  its own folder named by batch id and marks it committed last, so readers
-  only ever see whole batches, a replayed batch id is skipped, and a restart
-  resumes from the checkpoint.
-* :func:`stream_refresh` does the same and also rebuilds the fact rows of the
-  symbols the batch touched and appends that batch's quality checks.
+  staged bars.  Every batch writes the buckets of symbols that it touches into
+  its own folder, which readers see once it is complete; a replayed batch is
+  skipped, and a restart resumes from the checkpoint.
+* :func:`stream_refresh` does the same and also rebuilds the fact rows of those
+  buckets and appends that batch's quality checks.
 
 No watermark is set: a correction of any age is applied.
 """
@@ -20,6 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barstack.operators.fact import market_fact
 from barstack.operators.quality import raw_quality_checks
@@ -27,9 +27,6 @@ from barstack.operators.staging import BAR_COLUMNS
 from barstack.sources.tables import RAW_PRICE_SCHEMA
 from barstack.streaming.merge import merge_bars, valid_changes
 
-COMMIT_MARK = "_COMMITTED"
-
-
 def raw_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """The landed table ``name`` under ``folder``, one file or a folder of files, as a stream of new files."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
@@ -64,105 +61,103 @@ def stream_clean_append(source: DataFrame, target: str, checkpoint: str, interva
     return _trigger(writer.outputMode("append"), interval).start()
 
 
-class VersionedTable:
-    """A table kept as one complete Parquet folder per committed version."""
+class BucketedTable:
+    """Rows dealt by a hash of their symbol into buckets, of which a batch rewrites only those it touches.
+
+    Version ``n`` is the folder ``version=n``, plain Parquet partitioned by ``bucket``. The mark that Spark leaves
+    in a folder once its write is complete makes the version visible as a whole, and the newest visible one
+    of each bucket is current.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark, self.root, self.buckets = spark, root, buckets
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
-        root = self._path(self.root)
-        if not self._fs.exists(root):
-            return []
-        out = []
-        for st in self._fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("v=") and self._fs.exists(self._path(f"{st.getPath().toString()}/{COMMIT_MARK}")):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def bucket_of(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(self.buckets)).cast("int"))
 
     def has(self, version: int) -> bool:
-        return version in self.versions()
+        return self._fs.exists(self._path(f"{self.root}/version={version}/_SUCCESS"))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """A committed version, by default the newest."""
-        vs = self.versions()
-        if not vs:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self._version_path(vs[-1] if version is None else version))
+    def _folders(self, path: str, name: str) -> list[int]:
+        """Numbers behind ``name=`` in the names of the folders in ``path``."""
+        at = self._path(path)
+        names = [f.getPath().getName() for f in self._fs.listStatus(at)] if self._fs.exists(at) else []
+        return sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{name}="))
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` and mark it committed once fully written."""
-        path = self._version_path(version)
-        df.write.mode("overwrite").parquet(path)
-        self._fs.create(self._path(f"{path}/{COMMIT_MARK}")).close()
+    def current(self) -> dict[int, int]:
+        """The newest visible version of each bucket."""
+        versions = [v for v in self._folders(self.root, "version") if self.has(v)]
+        return {b: v for v in versions for b in self._folders(f"{self.root}/version={v}", "bucket")}
 
+    def versions_of(self, buckets: list[int]) -> list[str]:
+        """The folders of all visible versions of some buckets."""
+        versions = [v for v in self._folders(self.root, "version") if self.has(v)]
+        return [f"{self.root}/version={v}/bucket={b}" for v in versions for b in self._folders(f"{self.root}/version={v}", "bucket") if b in buckets]
 
-def _with_corrections(bars: VersionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The first version of ``bars`` merged with the valid corrections of this and all earlier batches.
+    def load(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    Corrections are kept in a folder per batch, replaced on a replay. Merging all of them anew makes
-    the result independent of the order and grouping in which loads arrive.
-    """
-    kept = f"{bars.root}-corrections"
-    valid_changes(batch).write.mode("overwrite").parquet(f"{kept}/batch={batch_id}")
-    changes = bars.spark.read.option("basePath", kept).parquet(f"{kept}/batch=*").select(*BAR_COLUMNS)
-    return merge_bars(bars.read(0), changes, insert_from="earliest")
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or some."""
+        folders = [f"{self.root}/version={v}/bucket={b}" for b, v in self.current().items() if buckets is None or b in buckets]
+        if not folders:
+            raise FileNotFoundError(f"no complete version under {self.root}")
+        return self.spark.read.parquet(*folders)
 
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Write ``rows``, all rows of every bucket among them, as ``version``."""
+        self.bucket_of(rows).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/version={version}")
 
-def _batch_keys(batch: DataFrame) -> DataFrame:
-    return batch.select("symbol").distinct()
 
+def _merge(bars: BucketedTable, batch: DataFrame, batch_id: int) -> list[int]:
+    """Merge a batch of corrections into the buckets of ``bars`` that it touches; returns these.
 
-def stream_upsert(source: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None):
+    The valid corrections of every batch are kept beside the bars. A touched bucket is its first version
+    merged with all of its corrections so far, so the result doesn't depend on the order and grouping in which
+    loads arrive.
+    """
+    corrections = BucketedTable(bars.spark, f"{bars.root}-corrections", bars.buckets)
+    if not corrections.has(batch_id):
+        corrections.write(valid_changes(batch).select(*BAR_COLUMNS), batch_id)
+    touched = corrections._folders(f"{corrections.root}/version={batch_id}", "bucket")
+    if touched and not bars.has(batch_id + 1):
+        first = bars._folders(f"{bars.root}/version=0", "bucket")
+        schema = valid_changes(batch).select(*BAR_COLUMNS).schema
+        target = bars.load([f"{bars.root}/version=0/bucket={b}" for b in touched if b in first], schema)
+        changes = bars.load(corrections.versions_of(touched), schema)
+        bars.write(merge_bars(target, changes, insert_from="earliest"), batch_id + 1)
+    return touched
+
+
+def stream_upsert(source: DataFrame, table: BucketedTable, checkpoint: str, interval: str | None = None):
     """Merge each micro-batch of correction rows into the staged bars held in ``table``.
 
-    ``table`` must hold the initial staged bars as version 0.  Batch ``n``
-    produces version ``n + 1``; a batch whose version is already committed
-    (a replay after a failure) is skipped.
+    ``table`` must hold the initial staged bars as version 0.  Batch ``n`` produces version ``n + 1`` of the
+    buckets it touches; a batch whose version is complete (a replay after a failure) is skipped.
     """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if table.has(version):
-            return
-        table.commit(_with_corrections(table, batch, batch_id), version)
-
-    writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _trigger(writer, interval).start()
+    writer = source.writeStream.foreachBatch(lambda batch, batch_id: _merge(table, batch, batch_id) and None)
+    return _trigger(writer.option("checkpointLocation", checkpoint), interval).start()
 
 
-def stream_refresh(source: DataFrame, bars: VersionedTable, fact: VersionedTable, quality_log: str,
+def stream_refresh(source: DataFrame, bars: BucketedTable, fact: BucketedTable, quality_log: str,
                    checkpoint: str, interval: str | None = None):
-    """Per batch: merge into staged bars, rebuild touched symbols' fact rows, append quality checks.
+    """Per batch: merge into staged bars, rebuild the touched buckets' fact rows, append quality checks.
 
-    Empty batches do nothing.  Fact rows of symbols the batch does not touch
-    are carried over unchanged; touched symbols are recomputed in full,
-    since one corrected close changes every later moving average.
+    Empty batches do nothing.  Fact rows of a touched bucket are recomputed in full, since one corrected
+    close changes every later moving average; all others stay as they are.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if fact.has(version) or batch.isEmpty():
+        if fact.has(batch_id + 1) or batch.isEmpty():
             return
-        if not bars.has(version):
-            bars.commit(_with_corrections(bars, batch, batch_id), version)
+        touched = _merge(bars, batch, batch_id)
         # One folder per batch, replaced on a replay: the log gains each batch's checks once.
         run_ts = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
         raw_quality_checks(batch, run_ts).write.mode("overwrite").parquet(f"{quality_log}/batch_id={batch_id}")
-        touched = _batch_keys(batch)
-        rebuilt = market_fact(bars.read().join(touched, "symbol", "left_semi"))
-        kept = fact.read().join(touched, "symbol", "left_anti")
-        fact.commit(kept.unionByName(rebuilt.select(*kept.columns)), version)
+        if touched:
+            fact.write(market_fact(bars.read(touched)), batch_id + 1)
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, interval).start()
-

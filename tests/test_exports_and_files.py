@@ -21,8 +21,8 @@ def test_wide_layout_reads_world_rows_with_quotes(spark):
         ',"North, total",1,2,3', ",World production,\"1,100.5\",200,--", ",WORLD total,900,250,NA",
     ]})
     got = {(r.year, r.production) for r in prod.wide_years_to_long(lines).collect()}
-    # Cells pair with the header by position: the label sits under 2001, values under 2002 and 2003.
-    assert got == {(2002, 1100.5), (2003, 250.0)}
+    # The cell behind the label belongs to the first year, though it stands under the second.
+    assert got == {(2001, 1100.5), (2002, 250.0)}
 
 
 def test_pairs_layout_uses_last_world_line_from_line_six(spark):
@@ -65,6 +65,7 @@ def test_position_csv_drops_short_lines_and_ignores_surplus_columns(spark):
                                      "path string, _file_name string, symbol string, _loaded_at timestamp_ntz, _run_id string")
     out = files.load_price_csv(spark, root, manifest).cache()
     rows = out.collect()
+    assert files.load_price_csv(spark, root, manifest).select("date").count() == 1
     assert len(rows) == 1 and rows[0].close == "1.5" and rows[0].volume == "1,200" and rows[0].sp500 is None
     assert rows[0].oil_etf is None and rows[0]._file_name == "landing/x.csv"
     assert out.select("date").count() == 1

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from barstack.operators.fact import market_fact
 from barstack.operators.staging import staged_bars
 from barstack.sources.tables import RAW_PRICE_SCHEMA
 from barstack.streaming import merge, streams
@@ -82,17 +83,38 @@ def test_stream_upsert_equals_loads_applied_one_by_one(spark, small):
             expected, staged_bars(updates.filter(F.col("_loaded_at") == F.lit(ts))), insert_from="latest"
         ).checkpoint()
     expected = expected.cache()
-    table = streams.VersionedTable(spark, os.path.join(work, "bars"))
-    table.commit(base, 0)
+    table = streams.BucketedTable(spark, os.path.join(work, "bars"))
+    table.write(base, 0)
     q = streams.stream_upsert(streams.raw_files_stream(spark, src, max_files=2), table, os.path.join(work, "ck"))
     q.awaitTermination()
     got = table.read()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    # A restart with nothing new, then a replayed load, changes nothing.
-    version = table.versions()[-1]
+    # A restart with nothing new changes nothing.
+    current = table.current()
     q = streams.stream_upsert(streams.raw_files_stream(spark, src), table, os.path.join(work, "ck"))
     q.awaitTermination()
-    assert table.versions()[-1] == version
+    assert table.current() == current
+
+
+def test_stream_refresh_leaves_untouched_buckets_as_they_are(spark):
+    work = tempfile.mkdtemp(prefix="refresh-")
+    rows = [{"symbol": s, "date": f"2015-05-0{d}", "close": f"{9 + d / 10}"} for s in ("GOLD", "AAA", "BBB") for d in (4, 5, 6)]
+    bars, fact = (streams.BucketedTable(spark, os.path.join(work, name), buckets=8) for name in ("bars", "fact"))
+    bars.write(staged_bars(_raw(spark, rows)), 0)
+    fact.write(market_fact(bars.read()), 0)
+    # The second correction is older than the first and arrives later; the third brings a new symbol.
+    loads = [[{"symbol": "AAA", "close": "10.5", "_loaded_at": T2}], [{"symbol": "AAA", "close": "9.9", "_loaded_at": T1}], [{"symbol": "CCC", "_loaded_at": T1}]]
+    src = os.path.join(work, "src")
+    for load in loads:
+        _raw(spark, load).coalesce(1).write.mode("append").parquet(src)
+        streams.stream_refresh(streams.raw_files_stream(spark, src), bars, fact, os.path.join(work, "log"), os.path.join(work, "ck")).awaitTermination()
+    bucket = {r.symbol: r.bucket for r in bars.bucket_of(bars.read()).select("symbol", "bucket").distinct().collect()}
+    touched = {bucket["AAA"], bucket["CCC"]}
+    assert {b for b, v in fact.current().items() if v} == touched and bucket["GOLD"] not in touched
+    assert {r.symbol: r.close for r in bars.read().where("trade_date = '2015-05-04'").collect()} == {"GOLD": 9.4, "AAA": 10.5, "BBB": 9.4, "CCC": 10.0}
+    expected = market_fact(bars.read())
+    assert fact.read().exceptAll(expected).count() == 0 and fact.read().count() == expected.count() == 10
+    assert spark.read.parquet(os.path.join(work, "log")).select("batch_id").distinct().count() == 3
 
 
 def test_stream_append_equals_filtered_typed_rows(spark, small):
