@@ -80,5 +80,8 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tup
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; equal bytes give equal hashes anywhere."""
     running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=running[1:])
+    sums = running[1:]
+    np.add(data, 1, out=sums, dtype=np.uint64)
+    sums *= powers(_BASE, len(data))
+    np.cumsum(sums, out=sums)
     return mixed((running[ends] - running[starts]) * powers(_INVERSE, len(data) + 1)[starts])
