@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -141,6 +142,13 @@ def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return starts[first], (ends - starts)[first], number, rows
 
 
+def _sample(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
+    """Lower-case ``text`` and ``lang`` of about ``per_language`` texts of each language, chosen by a hash of their id."""
+    shares = labelled.sparkSession.createDataFrame([(k, min(1.0, per_language / n)) for k, n in sizes.items()], "lang string, share double")
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.col("share") * 1_000_003
+    return labelled.join(F.broadcast(shares), "lang").where(chosen).select(F.lower("text").alias("text"), "lang")
+
+
 def learn(labelled: DataFrame, model_path: str | None = None, sample_per_language: int = 1500, rounds: int = 3) -> LanguageModel:
     """Fit piece probabilities from ``doc_id``, ``text`` and ``lang`` of labelled rows.
 
@@ -154,9 +162,7 @@ def learn(labelled: DataFrame, model_path: str | None = None, sample_per_languag
     model = LanguageModel(languages, pieces, lengths, np.full((len(pieces), max(1, len(languages))), 1 / len(pieces)))
     if not languages:
         return model
-    shares = labelled.sparkSession.createDataFrame([(k, min(1.0, sample_per_language / n)) for k, n in sizes.items()], "lang string, share double")
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.col("share") * 1_000_003
-    sample = labelled.join(F.broadcast(shares), "lang").where(chosen).select(F.lower("text").alias("text"), "lang")
+    sample = _sample(labelled, sizes, sample_per_language)
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -201,28 +207,65 @@ def _expected(model: LanguageModel):
     return run
 
 
-def identify(docs: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "score") -> DataFrame:
-    """``docs`` with the predicted ``language`` and its ``score``, the probability of that language given the text."""
-    columns = [c for c in docs.columns if c not in (language, score)]
+def _text_scores(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of each text in each language, and its number of bytes of letters."""
+    data, offsets = utf8(column)
+    total = np.zeros((len(column), max(1, len(model.languages))))
+    starts, sizes, number, rows = _distinct_words(data, offsets)
+    if len(starts) and model.languages:
+        scores = word_scores(data, starts, sizes, model)
+        for k in range(len(model.languages)):
+            total[:, k] = np.bincount(rows, scores[number, k], len(column))
+    return total, np.bincount(rows, sizes[number], len(column)).astype(np.int64)
+
+
+def floors(labelled: DataFrame, model: LanguageModel, sample_per_language: int = 1500) -> dict[str, float]:
+    """For each language the least log-probability per byte at which a text still counts as written in it.
+
+    It lies between what its labelled texts reach in it and what they reach in the likeliest other language, at
+    three quarters of the way: texts of an unknown language are about as unlikely as those of another known one.
+    With a single language there is nothing to compare, and no floor.
+    """
+    if len(model.languages) < 2:
+        return dict.fromkeys(model.languages, float("-inf"))
+    labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isin(model.languages) & F.col("text").isNotNull())
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            total, size = _text_scores(part.column("text"), model)
+            own = (np.arange(part.num_rows), np.array([model.languages.index(x) for x in part.column("lang").to_pylist()], int))
+            inside = total[own]
+            total[own] = -np.inf
+            size = np.maximum(size, 1)
+            yield pa.record_batch({"lang": part.column("lang"), "own": inside / size, "other": total.max(axis=1) / size, "size": size})
+
+    typical = [F.percentile_approx(c, 0.5).alias(c) for c in ("own", "other")]
+    found = _sample(labelled, sizes, sample_per_language).mapInArrow(run, "lang string, own double, other double, size long").where("size > 1")
+    return {r.lang: 0.25 * r.own + 0.75 * r.other for r in found.groupBy("lang").agg(*typical).collect()}
+
+
+def identify(docs: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "score", fit: str = "fit") -> DataFrame:
+    """``docs`` with the predicted ``language``, its ``score`` and its ``fit``.
+
+    The score is the probability of that language among the known ones, the fit the log-probability per byte of
+    letters in it, which tells texts of an unknown language.
+    """
+    columns = [c for c in docs.columns if c not in (language, score, fit)]
     found = docs.select(*[docs[c] for c in columns], F.lower("text").alias("_lower"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
-    schema = docs.select(*[docs[c] for c in columns]).schema.add(language, "string").add(score, "double")
+    schema = docs.select(*[docs[c] for c in columns]).schema.add(language, "string").add(score, "double").add(fit, "double")
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_lower"):
-            data, offsets = utf8(part.column("_lower"))
-            total = np.zeros((part.num_rows, max(1, len(model.languages))))
-            starts, sizes, number, rows = _distinct_words(data, offsets)
-            if len(starts) and model.languages:
-                scores = word_scores(data, starts, sizes, model)
-                for k in range(len(model.languages)):
-                    total[:, k] = np.bincount(rows, scores[number, k], part.num_rows)
+            total, size = _text_scores(part.column("_lower"), model)
             known = part.column("_letters").to_numpy(zero_copy_only=False) & bool(model.languages)
             chance = np.exp(total - total.max(axis=1, keepdims=True))
             sure = np.where(known, (chance / chance.sum(axis=1, keepdims=True)).max(axis=1), 0.0)
             best = np.where(known, total.argmax(axis=1), len(names) - 1)
             yield pa.RecordBatch.from_arrays(
-                [*[part.column(c) for c in columns], pa.array(names[best], pa.string()), pa.array(sure)], [*columns, language, score]
+                [*[part.column(c) for c in columns], pa.array(names[best], pa.string()), pa.array(sure), pa.array(total.max(axis=1) / np.maximum(size, 1))],
+                [*columns, language, score, fit],
             )
 
     return found.mapInArrow(predict, schema)
@@ -230,8 +273,10 @@ def identify(docs: DataFrame, model: LanguageModel, language: str = "lang_pred",
 
 def keep_known_languages(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """``docs`` without texts of no known language; languages are learned from the labelled rows among them."""
-    found = identify(docs, learn(docs), "_language", "_sure")
-    return found.where((F.col("_language") != UNDETERMINED) & (F.col("_sure") >= least)).select(*docs.columns)
+    model = learn(docs)
+    found = identify(docs, model, "_language", "_sure", "_fit")
+    fits = reduce(lambda other, x: other | ((F.col("_language") == x[0]) & (F.col("_fit") >= x[1])), floors(docs, model).items(), F.lit(False))
+    return found.where(fits & (F.col("_sure") >= least)).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
