@@ -7,6 +7,9 @@ what lets the corpus operators read every word of every document.
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +43,10 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each slice holds about ``limit`` bytes of text."""
+    """Cut record batches so that each slice holds about ``limit`` bytes of text.
+
+    After the last one, freed memory goes back to the system: Python workers stay alive between tasks.
+    """
     for batch in batches:
         _, offsets = utf8(batch.column(column))
         start = 0
@@ -49,6 +55,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
+        del batch
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that this process has freed back to the system."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -34,7 +34,7 @@ from tokenizers import Tokenizer
 from barstack.llm import piece_codec, piece_model, tables
 from barstack.llm.text_arrays import slices, span_hashes, utf8
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 #: Most rows of the pair counts that are sent to every executor at once.
 PAIR_ROWS = 2_000_000
 #: Different stretches that are encoded as one text.
