@@ -32,6 +32,8 @@ UNDETERMINED = "und"
 LETTERS = np.zeros(256, bool)
 LETTERS[97:123] = LETTERS[128:] = True
 WORD_BYTES = 48
+#: Bytes of text that are scored at once.
+TEXT_BYTES = 1 << 20
 BYTE_PROBABILITY = 1e-6
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MARK = ord("_")
@@ -165,7 +167,7 @@ def learn(labelled: DataFrame, model_path: str | None = None, sample_per_languag
     sample = _sample(labelled, sizes, sample_per_language)
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", TEXT_BYTES):
             data, offsets = utf8(part.column("text"))
             starts, lengths, number, rows = _distinct_words(data, offsets)
             lang = np.array([languages.index(x) for x in part.column("lang").to_pylist()])
@@ -232,7 +234,7 @@ def floors(labelled: DataFrame, model: LanguageModel, sample_per_language: int =
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", TEXT_BYTES):
             total, size = _text_scores(part.column("text"), model)
             own = (np.arange(part.num_rows), np.array([model.languages.index(x) for x in part.column("lang").to_pylist()], int))
             inside = total[own]
@@ -257,7 +259,7 @@ def identify(docs: DataFrame, model: LanguageModel, language: str = "lang_pred",
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "_lower"):
+        for part in slices(batches, "_lower", TEXT_BYTES):
             total, size = _text_scores(part.column("_lower"), model)
             known = part.column("_letters").to_numpy(zero_copy_only=False) & bool(model.languages)
             chance = np.exp(total - total.max(axis=1, keepdims=True))
