@@ -117,7 +117,8 @@ def test_quality_checks_grade_each_rule(spark):
     out = {r.check_name: r for r in raw_quality_checks(raw, "2020-01-01 00:00:00").collect()}
     assert out["TOTAL_ROW_COUNT"].issue_count == 0 and out["TOTAL_ROW_COUNT"].total_rows == 7
     assert (out["NULL_OR_BLANK_DATE"].issue_count, out["NULL_OR_BLANK_DATE"].severity) == (2, "HIGH")
-    assert out["DUPLICATE_DATES"].issue_count == 1
+    # One repeated date, and one missing date more than the first; a blank date is a missing one.
+    assert out["DUPLICATE_DATES"].issue_count == 2
     assert (out["NULL_PRICE_OR_VOLUME"].issue_count, out["NULL_PRICE_OR_VOLUME"].severity) == (1, "MEDIUM")
     assert out["NON_POSITIVE_CLOSE_PRICE"].issue_count == 1
     # Close above high (row 2), close below low (row 5) and low above high (row 7).
