@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barstack.functions.parsing import INDICATOR_NULL_TOKENS, null_tokens, parse_iso_date, plain_double
+from barstack.operators.repair import REPAIRED_CTE
 from barstack.operators.staging import latest_per_key
 
 
@@ -37,6 +38,24 @@ def indicator_monthly(obs: DataFrame) -> DataFrame:
     )
 
 
+def with_last_observed(bars: DataFrame, obs: DataFrame, series: dict[str, str]) -> DataFrame:
+    """Add the latest value of each series on or before ``trade_date``, and its age in days, to every bar.
+
+    ``series`` maps a series to its new column. Values are carried over the distinct dates, at most one row a
+    calendar day and series, and then joined to the bars by date, however many instruments there are.
+    """
+    named = F.create_map(*[F.lit(x) for pair in series.items() for x in pair])
+    seen = obs.where(F.col("series").isin(*series)).select(named[F.col("series")].alias("name"), F.col("obs_date").alias("day"), F.struct("value", "obs_date").alias("seen"), F.lit(False).alias("asked"))
+    days = bars.select(F.col("trade_date").alias("day")).distinct()
+    asked = days.select(F.explode(F.array(*map(F.lit, series.values()))).alias("name"), "day", F.lit(None).cast(seen.schema["seen"].dataType).alias("seen"), F.lit(True).alias("asked"))
+    # Dates on which a value is observed come before the same dates asked for.
+    so_far = Window.partitionBy("name").orderBy("day", "asked").rowsBetween(Window.unboundedPreceding, 0)
+    carried = seen.unionByName(asked).withColumn("seen", F.last("seen", ignorenulls=True).over(so_far)).where("asked")
+    per_day = carried.groupBy(F.col("day").alias("trade_date")).agg(*[F.max(F.when(F.col("name") == c, F.col("seen"))).alias(f"_{c}") for c in series.values()])
+    columns = [e for c in series.values() for e in (F.col(f"_{c}.value").alias(c), F.datediff("trade_date", f"_{c}.obs_date").alias(f"{c}_age_days"))]
+    return bars.join(per_day, "trade_date", "left").select(*bars.columns, *columns)
+
+
 # Reference SQL (DuckDB) for cleaned observations and the queries on them.
 OBSERVATIONS_CTE = r"""
 typed_obs AS (
@@ -66,3 +85,12 @@ SELECT series, count(*) AS n, count(*) FILTER (WHERE value <= 0) AS non_positive
        count(*) FILTER (WHERE same) AS stale,
        CASE WHEN count(*) >= 2 THEN count(*) FILTER (WHERE same) / (count(*) - 1) END AS stale_share
 FROM l GROUP BY series"""
+
+MACRO_PANEL_SQL = "WITH " + REPAIRED_CTE + "," + OBSERVATIONS_CTE.rstrip().rstrip(",") + """
+SELECT b.symbol, b.trade_date, b.repaired_close, b.repaired_ret_pct,
+       u.value AS usd, b.trade_date - u.obs_date AS usd_age_days, v.value AS vix, b.trade_date - v.obs_date AS vix_age_days,
+       c.value AS cpi, b.trade_date - c.obs_date AS cpi_age_days
+FROM repaired_returns b
+ASOF LEFT JOIN (SELECT * FROM obs WHERE series = 'usd_broad') u ON b.trade_date >= u.obs_date
+ASOF LEFT JOIN (SELECT * FROM obs WHERE series = 'vol_index') v ON b.trade_date >= v.obs_date
+ASOF LEFT JOIN (SELECT * FROM obs WHERE series = 'cpi_all') c ON b.trade_date >= c.obs_date"""

@@ -1,4 +1,4 @@
-"""Annual world production read from three layouts of irregular export files.
+"""Annual production, of the world or of every region, read from three layouts of irregular export files.
 
 Input is one row per text line, ``(file_name, ln, line)``.  Lines are split
 into cells with a quote-aware pattern, exploded with their positions and
@@ -8,7 +8,7 @@ parallel and no file is ever gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barstack.functions.parsing import PLAIN_NUMERAL
@@ -36,8 +36,8 @@ def _number(cell: Column, strip_commas: bool = True) -> Column:
     return F.when(v.rlike(PLAIN_NUMERAL), v.try_cast("double"))
 
 
-def wide_years_to_long(lines: DataFrame, prefix: str = WIDE_PREFIX, label: str = "world") -> DataFrame:
-    """World production per year from exports with years across the columns.
+def _wide_values(lines: DataFrame, prefix: str) -> DataFrame:
+    """``file_name``, ``label``, ``year`` and ``v`` of every value in exports with years across the columns.
 
     Data lines may have more leading cells than the header, so a value's year is counted from the label:
     the cell behind it belongs to the header's first year.
@@ -55,16 +55,17 @@ def wide_years_to_long(lines: DataFrame, prefix: str = WIDE_PREFIX, label: str =
         F.col("cell").rlike(YEAR_CELL)
     ).select("file_name", "header_ln", "pos", F.col("cell").cast("int").alias("year"))
     row_label = F.try_element_at(F.filter("cells", lambda c: (c != "") & ~c.rlike(NUMERIC_LOOKING)), F.lit(1))
-    world = rows.filter(F.lower(row_label).contains(label.lower())).select(
-        "file_name", "ln", F.posexplode(from_first(F.col("cells"), F.array_position("cells", row_label).cast("int"))).alias("pos", "cell")
-    )
-    values = world.join(years, ["file_name", "pos"]).filter(F.col("ln") > F.col("header_ln"))
-    return (
-        values.select("file_name", "year", _number(F.col("cell")).alias("v"))
-        .filter(F.col("v").isNotNull())
-        .groupBy("file_name", "year")
-        .agg(F.max("v").alias("production"))
+    cells = rows.filter(row_label.isNotNull()).select(
+        "file_name", "ln", row_label.alias("label"), F.posexplode(from_first(F.col("cells"), F.array_position("cells", row_label).cast("int"))).alias("pos", "cell")
     )
+    values = cells.join(years, ["file_name", "pos"]).filter(F.col("ln") > F.col("header_ln"))
+    return values.select("file_name", "label", "year", _number(F.col("cell")).alias("v")).filter(F.col("v").isNotNull())
+
+
+def wide_years_to_long(lines: DataFrame, prefix: str = WIDE_PREFIX, label: str = "world") -> DataFrame:
+    """World production per year from exports with years across the columns."""
+    world = _wide_values(lines, prefix).filter(F.lower("label").contains(label.lower()))
+    return world.groupBy("file_name", "year").agg(F.max("v").alias("production"))
 
 
 def pairs_to_long(lines: DataFrame, prefix: str = PAIRS_PREFIX, label: str = "world", first_line: int = 6) -> DataFrame:
@@ -116,6 +117,46 @@ def named_series_extract(
     return parsed.groupBy("file_name", "year").agg(F.max("v").alias("production"))
 
 
+def _pair_values(lines: DataFrame, prefix: str, first_line: int = 6) -> DataFrame:
+    """``file_name``, ``label``, ``year`` and ``v`` of every year and value that follow a line's label."""
+    rows = lines.filter(F.col("file_name").startswith(prefix) & (F.col("ln") >= first_line)).select(
+        "file_name", split_cells(F.col("line"), unquote=False).alias("cells")
+    ).filter(F.size("cells") >= 3)
+    pair = lambda i: F.struct(F.element_at("cells", 2 * i).alias("y"), F.element_at("cells", 2 * i + 1).alias("cell"))
+    pairs = F.transform(F.sequence(F.lit(1), F.floor((F.size("cells") - 1) / 2).cast("int")), pair)
+    return rows.select("file_name", F.trim(F.regexp_replace(F.element_at("cells", 1), '"', "")).alias("label"), F.inline(pairs)).select(
+        "file_name", "label", F.when(F.col("y").rlike(r"^[0-9]+$"), F.col("y").try_cast("int")).alias("year"), _number(F.col("cell")).alias("v")
+    )
+
+
+def _series_values(lines: DataFrame, prefix: str, header_lines: int = 10) -> DataFrame:
+    """``file_name``, ``label``, ``year`` and ``v`` of every named column in exports with one series per column."""
+    rows = lines.filter(F.col("file_name").startswith(prefix)).select("file_name", "ln", split_cells(F.col("line")).alias("cells"))
+    first = F.try_element_at("cells", F.lit(1))
+    names = F.when(first == "Series Name", F.struct("ln", "cells"))
+    headers = rows.filter(F.col("ln") <= header_lines).groupBy("file_name").agg(
+        F.min(names).alias("h"), F.max(first == "Frequency").alias("has_frequency")
+    ).filter("h is not null and has_frequency")
+    columns = headers.select("file_name", F.col("h.ln").alias("header_ln"), F.posexplode("h.cells").alias("pos", "label")).filter("pos > 0")
+    data = rows.filter(first.rlike(r"^[0-9]+$")).select("file_name", "ln", first.try_cast("int").alias("year"), F.posexplode("cells").alias("pos", "cell"))
+    return data.join(columns, ["file_name", "pos"]).filter("ln > header_ln").select(
+        "file_name", "label", "year", _number(F.col("cell"), strip_commas=False).alias("v")
+    )
+
+
+def regional_production(lines: DataFrame) -> DataFrame:
+    """Yearly production of every region in every export file, with its share of the file's world figure.
+
+    Regions keep the names that their file gives them, so the same region can go by several names.
+    """
+    values = _wide_values(lines, WIDE_PREFIX).unionByName(_pair_values(lines, PAIRS_PREFIX)).unionByName(_series_values(lines, SERIES_PREFIX))
+    figures = values.filter("label <> '' and year is not null and v is not null").groupBy("file_name", F.col("label").alias("region"), "year").agg(
+        F.max("v").alias("production")
+    ).withColumn("is_world", F.lower("region").contains("world"))
+    world = F.max(F.when(F.col("is_world"), F.col("production"))).over(Window.partitionBy("file_name", "year"))
+    return figures.withColumn("share_pct", F.try_divide(100 * F.col("production"), world))
+
+
 def production_by_file(lines: DataFrame) -> DataFrame:
     """World production per export file and year, whatever the file's layout."""
     return wide_years_to_long(lines).unionByName(pairs_to_long(lines)).unionByName(named_series_extract(lines))

@@ -249,6 +249,11 @@ def named_series_extract(spark: SparkSession, folder: str) -> DataFrame:
     return prod.named_series_extract(tables.production_lines(spark, folder))
 
 
+def regional_production_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the yearly production of every region in the landed exports."""
+    return Layers(fresh_dir(spark, "regions")).write(prod.regional_production(tables.production_lines(spark, folder)), "production_by_region")
+
+
 def production_reshape(spark: SparkSession, folder: str) -> DataFrame:
     return study(spark, folder).production_monthly()
 

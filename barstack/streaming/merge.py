@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barstack.operators.daily_stats import annual_summary
 from barstack.operators.fact import FACT_CTE
 from barstack.operators.staging import BAR_COLUMNS, STAGED_BARS_CTE, TYPED_BARS_CTE, staged_bars, typed_bars, valid_bars
 from barstack.sources.tables import COMPANION_COLUMNS
@@ -74,6 +75,24 @@ def upsert_bars(target: DataFrame, raw_changes: DataFrame) -> DataFrame:
     return merge_bars(target, staged_bars(raw_changes), insert_from="latest")
 
 
+def restated_figures(bars: DataFrame, raw_changes: DataFrame) -> DataFrame:
+    """Figures of the annual summary that a merge of the corrections would change, with both values.
+
+    Only years that a valid correction falls into are summarised, before and after.
+    """
+    changes = staged_bars(raw_changes)
+    touched = changes.select(F.col("symbol").alias("_symbol"), F.year("trade_date").alias("_year")).distinct()
+    current = bars.join(touched, F.col("symbol").eqNullSafe(F.col("_symbol")) & (F.year("trade_date") == F.col("_year")), "left_semi")
+    before, after = annual_summary(current), annual_summary(merge_bars(current, changes))
+    names = [c for c in before.columns if c not in ("symbol", "year")]
+    both = before.withColumn("merged", F.lit(False)).unionByName(after.withColumn("merged", F.lit(True)))
+    value = lambda c, merged: F.max(F.when(F.col("merged") == merged, F.col(c))).cast("double")
+    figure = lambda c: F.struct(F.lit(c).alias("figure"), value(c, False).alias("before_value"), value(c, True).alias("after_value"))
+    return both.groupBy("symbol", "year").agg(F.array(*map(figure, names)).alias("figures")).select("symbol", "year", F.inline("figures")).where(
+        "not (before_value <=> after_value)"
+    )
+
+
 def snapshot_as_of(history: list[DataFrame], as_of: str) -> DataFrame:
     """Staged bars rebuilt from the raw rows loaded at or before ``as_of``."""
     raw = history[0]
