@@ -9,6 +9,8 @@ from barstack.session import fresh_dir
 
 #: Most rows of a table that is sent to every executor.
 BROADCAST_ROWS = 100_000
+#: Bits that stand for ids when rows are sifted: 16 MB at most, however many ids there are.
+SIFT_BITS = 1 << 27
 
 
 def written(df: DataFrame, label: str) -> DataFrame:
@@ -27,5 +29,19 @@ def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+def sifted(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``doc_id`` is in ``ids``, and few others, found without moving ``df``.
+
+    Each id marks one bit, and the bits go to every executor. Two ids can share a bit, so a join has to follow;
+    it then moves little more than the rows it needs. The more ids there are, the less is left out.
+    """
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(SIFT_BITS))
+    bucket, bit = F.bitmap_bucket_number(at).alias("_bucket"), F.bitmap_bit_position(at).alias("_bit")
+    marks = ids.select(bucket, bit).repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = df.select(*df.columns, bucket, bit).join(F.broadcast(marks), "_bucket")
+    return marked.where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1).select(*df.columns)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")

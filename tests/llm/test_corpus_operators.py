@@ -48,6 +48,20 @@ def test_components_match_all_pairs_also_in_long_lists(spark, monkeypatch):
     assert got == _components(texts, 3, 85)
 
 
+def test_sifting_keeps_every_wanted_row_and_few_others(spark, monkeypatch):
+    ids = [*range(-50, 3000), 1 << 62, -(1 << 62)]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids] + [(None, "x"), (7, "again")], "doc_id long, text string")
+    wanted = {i for i in ids if i % 7 == 0}
+    rows = spark.createDataFrame([(i,) for i in wanted], "doc_id long")
+    kept = tables.sifted(docs, rows).collect()
+    assert {r.doc_id for r in kept} >= wanted and len(kept) <= len(wanted) + 10
+    assert sum(r.doc_id == 7 for r in kept) == 2
+    assert tables.sifted(docs, rows.limit(0)).count() == 0
+    # With so few bits that all are marked, nothing is left out.
+    monkeypatch.setattr(tables, "SIFT_BITS", 8)
+    assert tables.sifted(docs, rows).count() == docs.count()
+
+
 def test_water_filling_meets_caps_and_weights(spark):
     sizes = {"a": 10, "b": 1000, "c": 500, None: 200, "e": 0}
     rows = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
