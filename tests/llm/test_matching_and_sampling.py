@@ -148,3 +148,12 @@ def test_resampling_takes_odd_and_empty_tables(spark, odd_docs, no_docs):
     rows = importance_resampling.resample(odd_docs, no_docs).collect()
     assert len(rows) == odd_docs.count() and all(r["rank"] is None for r in rows if r.doc_id in (None, 100, 101, 102))
     assert importance_resampling.resample(no_docs, odd_docs).count() == 0
+
+
+def test_no_text_moves_to_compare_places(spark, texts):
+    docs = spark.createDataFrame([(i, t) for i, t, _ in texts], "doc_id long, text string")
+    items = spark.createDataFrame([("a", texts[3][1]), ("b", texts[3][1])], "item_id string, text string")
+    docs = tables.written(docs, "docs")
+    found = decontamination.find_benchmark_passages(docs, items)
+    assert not set(found.inputFiles()) & set(docs.inputFiles())
+    assert [(r.doc_id, r["items"]) for r in found.where("n_hit > 0").collect()] == [(3, ["a", "b"])]
