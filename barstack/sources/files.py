@@ -9,7 +9,10 @@ time, run id) comes from a manifest DataFrame joined on the file name.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,14 +126,44 @@ def load_header_csv(spark: SparkSession, root: str, manifest: DataFrame,
     )
 
 
+def _mounted_inventory(spark: SparkSession, root: str) -> DataFrame:
+    schema = "path string, size_bytes bigint, modified timestamp"
+
+    def listed(folder: str, recursive: bool) -> list[tuple[str, arrow_fs.FileInfo]]:
+        found = arrow_fs.LocalFileSystem().get_file_info(arrow_fs.FileSelector(folder, recursive=recursive))
+        named = [(f.path[len(root.rstrip("/")) + 1 :], f) for f in found]
+        return [(name, f) for name, f in named if not any(part.startswith((".", "_")) for part in name.split("/"))]
+
+    def rows(files: list[tuple[str, arrow_fs.FileInfo]]) -> pa.RecordBatch:
+        files = [(name, f) for name, f in files if f.type == arrow_fs.FileType.File]
+        modified = pa.array([f.mtime_ns // 1_000_000 * 1000 for _, f in files], pa.int64()).cast(pa.timestamp("us", "UTC"))
+        return pa.record_batch({"path": pa.array([n for n, _ in files], pa.string()), "size_bytes": pa.array([f.size for _, f in files], pa.int64()), "modified": modified})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch.column("folder").to_pylist():
+                yield rows(listed(f"{root.rstrip('/')}/{name}", True))
+
+    top = listed(root, False)
+    folders = [(name,) for name, f in top if f.type == arrow_fs.FileType.Directory]
+    spread = spark.createDataFrame(folders, "folder string").repartition(max(1, min(len(folders), 4 * spark.sparkContext.defaultParallelism)))
+    return spark.createDataFrame(pa.Table.from_batches([rows(top)])).select("path", "size_bytes", F.col("modified").cast("timestamp")).unionByName(
+        spread.mapInArrow(run, schema)
+    )
+
+
 def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Files under ``root`` (recursively) with size and modification time; contents are not read.
 
-    The listing goes through the Hadoop file system of ``root``, as Spark's
-    own file index does, so zero-byte files are listed too (Spark's file
-    sources skip them).  Hidden files and folders, whose names start with a
-    dot or underscore, are left out.
+    Zero-byte files are listed too (Spark's file sources skip them).  Hidden
+    files and folders, whose names start with a dot or underscore, are left
+    out.  In a folder that is mounted everywhere only the top is listed here,
+    and tasks list the folders in it; other file systems are listed through
+    Hadoop.
     """
+    uri = _root_uri(spark, root)
+    if uri.startswith("file:"):
+        return _mounted_inventory(spark, root.removeprefix("file://") if root.startswith("file://") else root.removeprefix("file:"))
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

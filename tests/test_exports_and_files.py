@@ -94,3 +94,13 @@ def test_line_ingest_and_inventory(spark):
     assert lines == [("e.csv", 1, "a,b"), ("e.csv", 2, ""), ("e.csv", 3, "  c  ")]
     inv = {r.path: r.size_bytes for r in files.landing_inventory(spark, root).collect()}
     assert inv == {"e.csv": 11, "empty.csv": 0}
+
+
+def test_tasks_list_the_folders_of_a_landing_area(spark, tmp_path):
+    for name in ["a/b/x.csv", "a/_tmp/y.csv", "c/.z.csv", "top.csv", "_d/w.csv"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("1" if name == "a/b/x.csv" else "")
+    found = files.landing_inventory(spark, str(tmp_path))
+    # A file that lands later is seen, since its folder is listed when the rows are asked for.
+    (tmp_path / "c/late.csv").write_text("22")
+    assert {(r.path, r.size_bytes) for r in found.collect()} == {("a/b/x.csv", 1), ("top.csv", 0), ("c/late.csv", 2)}
