@@ -154,3 +154,10 @@ def test_every_region_of_every_layout(spark):
         ("s", "Crude output, world", 2001): (0, True, None), ("s", "Mali", 2001): (7, False, None),
         ("s", "Crude output, world", 2002): (4, True, 100), ("s", "Mali", 2002): (1, False, 25),
     }
+
+
+def test_trailing_percentiles_match_plain_ones():
+    values = np.random.default_rng(3).normal(size=9_000).round(2)
+    found = risk.trailing_percentile(values, 250, 0.05)
+    assert np.isnan(found[:249]).all() and np.isnan(risk.trailing_percentile(values[:249], 250, 0.05)).all()
+    assert np.allclose(found[249:], [np.quantile(values[i - 249 : i + 1], 0.05) for i in range(249, 9_000)], rtol=0, atol=1e-12)
