@@ -75,3 +75,10 @@ def test_like_fingerprints_are_found_beside_a_common_passage(spark, monkeypatch)
     rows = spark.createDataFrame([(i, p.tobytes().hex()) for i, p in enumerate(prints)], "doc_id long, fingerprint string")
     found = edit_fingerprint.similar_pairs(rows).collect()
     assert len(found) == len(wanted) >= 40 and {(r.a, r.b) for r in found} == wanted
+
+
+def test_list_entries_carry_short_bands(spark):
+    sketched = spark.createDataFrame([(1, 3, [5, 6, 7]), (2, 3, [5, 6, 7])], "doc_id long, n_shingles long, sketch array<long>")
+    dealt = near_dedup._dealt_anew(sketched)
+    assert dict(dealt.dtypes)["bands"] == "array<int>"
+    assert near_dedup._pairs(dealt, 80, near_dedup.FIRST_MEETING).count() == 1
