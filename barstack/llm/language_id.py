@@ -4,7 +4,7 @@ Every language has a probability for each piece of a fixed public vocabulary. Th
 probability of a word is the sum, over all ways to cut it into pieces, of the product of
 its pieces' probabilities; a forward pass over the word's bytes adds them up. A text's
 score for a language is the sum of its words' log-probabilities, and all words of the
-text count. Piece probabilities are fitted by expectation-maximisation on a sample of
+text count. Piece probabilities are fitted by expectation-maximisation on the words of all
 labelled texts.
 
 Defined cases: a text that is null, empty or without a letter gets language ``und`` and
@@ -144,27 +144,17 @@ def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return starts[first], (ends - starts)[first], number, rows
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
-    """Lower-case ``text`` and ``lang`` of about ``per_language`` texts of each language, chosen by a hash of their id."""
-    shares = labelled.sparkSession.createDataFrame([(k, min(1.0, per_language / n)) for k, n in sizes.items()], "lang string, share double")
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.col("share") * 1_000_003
-    return labelled.join(F.broadcast(shares), "lang").where(chosen).select(F.lower("text").alias("text"), "lang")
+def learn(labelled: DataFrame, model_path: str | None = None, rounds: int = 3) -> LanguageModel:
+    """Fit piece probabilities from ``text`` and ``lang`` of all labelled rows.
 
-
-def learn(labelled: DataFrame, model_path: str | None = None, sample_per_language: int = 1500, rounds: int = 3) -> LanguageModel:
-    """Fit piece probabilities from ``doc_id``, ``text`` and ``lang`` of labelled rows.
-
-    About ``sample_per_language`` texts of each language are used, chosen by a hash of
-    their id; the counts travel as one row per language and piece.
+    Each different word is fitted once, with its number; the counts travel as one row per language and piece.
     """
-    labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
+    labelled = labelled.where("lang is not null and text is not null").select(F.lower("text").alias("text"), "lang")
+    languages = sorted(r.lang for r in labelled.select("lang").distinct().collect())
     pieces, lengths = vocabulary(model_path)
     model = LanguageModel(languages, pieces, lengths, np.full((len(pieces), max(1, len(languages))), 1 / len(pieces)))
     if not languages:
         return model
-    sample = _sample(labelled, sizes, sample_per_language)
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", TEXT_BYTES):
@@ -176,7 +166,7 @@ def learn(labelled: DataFrame, model_path: str | None = None, sample_per_languag
             yield pa.record_batch({"word": pa.array([texts[i] for i in cells // len(languages)], pa.binary()), "lang": cells % len(languages), "n": n})
 
     words = tables.written(
-        sample.mapInArrow(words_of, "word binary, lang long, n long").groupBy("word", "lang").agg(F.sum("n").alias("n")), "language-words"
+        labelled.mapInArrow(words_of, "word binary, lang long, n long").groupBy("word", "lang").agg(F.sum("n").alias("n")), "language-words"
     )
     for _ in range(rounds):
         counts = np.full(model.chances.shape, 0.01)
@@ -221,17 +211,16 @@ def _text_scores(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np
     return total, np.bincount(rows, sizes[number], len(column)).astype(np.int64)
 
 
-def floors(labelled: DataFrame, model: LanguageModel, sample_per_language: int = 1500) -> dict[str, float]:
+def floors(labelled: DataFrame, model: LanguageModel) -> dict[str, float]:
     """For each language the least log-probability per byte at which a text still counts as written in it.
 
-    It lies between what its labelled texts reach in it and what they reach in the likeliest other language, at
+    It lies between what all of its labelled texts reach in it and what they reach in the likeliest other language, at
     three quarters of the way: texts of an unknown language are about as unlikely as those of another known one.
     With a single language there is nothing to compare, and no floor.
     """
     if len(model.languages) < 2:
         return dict.fromkeys(model.languages, float("-inf"))
-    labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isin(model.languages) & F.col("text").isNotNull())
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.where(F.col("lang").isin(model.languages) & F.col("text").isNotNull()).select(F.lower("text").alias("text"), "lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", TEXT_BYTES):
@@ -243,7 +232,7 @@ def floors(labelled: DataFrame, model: LanguageModel, sample_per_language: int =
             yield pa.record_batch({"lang": part.column("lang"), "own": inside / size, "other": total.max(axis=1) / size, "size": size})
 
     typical = [F.percentile_approx(c, 0.5).alias(c) for c in ("own", "other")]
-    found = _sample(labelled, sizes, sample_per_language).mapInArrow(run, "lang string, own double, other double, size long").where("size > 1")
+    found = labelled.mapInArrow(run, "lang string, own double, other double, size long").where("size > 1")
     return {r.lang: 0.25 * r.own + 0.75 * r.other for r in found.groupBy("lang").agg(*typical).collect()}
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barstack.llm import edit_fingerprint, language_id, personal_data, piece_codec, quality_rules, toxicity
+from barstack.llm import edit_fingerprint, language_id, personal_data, piece_codec, quality_rules, tables, toxicity
 
 
 def test_word_probability_sums_all_segmentations():
@@ -116,3 +116,11 @@ def test_fingerprints_follow_edits(spark, texts):
     assert value[1] == value[3] and value[5] == value[6] and same(1, 2) > 0.6 and same(1, 4) < 0.2
     pairs = {(r.a, r.b) for r in edit_fingerprint.similar_pairs(prints, 0.6).collect()}
     assert {(1, 2), (1, 3), (5, 6)} == pairs
+
+
+def test_every_labelled_text_counts(spark, monkeypatch):
+    kept, written = [], tables.written
+    monkeypatch.setattr(tables, "written", lambda df, label: kept.append(written(df, label)) or kept[-1])
+    docs = spark.range(4000).selectExpr("id doc_id", "'the river' text", "if(id % 2 = 0, 'en', 'de') lang")
+    language_id.learn(docs, rounds=1)
+    assert kept[0].selectExpr("sum(n)").first()[0] == 8000
