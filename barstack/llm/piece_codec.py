@@ -3,11 +3,11 @@
 The model file is parsed and its encoder rebuilt: normaliser, mark for spaces, merges (or
 unigram scores) and bytes for characters without a piece. No piece of usual models reaches
 over the start of a run of spaces or over a line break, so a text is cut there and every
-different stretch of a batch is encoded once, by several threads. Models with a piece that
-does are used on uncut texts.
+different stretch is encoded once, by several threads, and remembered for later batches. Models
+with a piece that does are used on uncut texts.
 
-In each batch some whole texts are also encoded by the SentencePiece library itself; a
-difference stops the job. ``exact`` tells for each text whether decoding its ids gives it back.
+The SentencePiece library itself encodes every different stretch as well; a difference stops
+the job. ``exact`` tells for each text whether decoding its ids gives it back.
 
 Defined cases: a null text has null ids, an empty text none. With a model that rewrites
 characters or drops spaces, ids follow the rewritten text and ``exact`` tells the difference.
@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,11 @@ from barstack.llm.piece_model import SPACE_MARK, PieceModel
 from barstack.llm.text_arrays import slices, span_hashes, utf8
 
 BATCH_BYTES = 1 << 20
-#: About how many bytes of whole texts, spread over each batch, the SentencePiece library encodes as well.
-CHECKED_BYTES = 50_000
+#: How many stretches, and ids in them, a process remembers; with more it starts anew.
+KNOWN_STRETCHES = 400_000
+KNOWN_IDS = 4_000_000
+#: Behind a model file, this sets its ``add_dummy_prefix`` and ``remove_extra_whitespaces`` to false.
+AS_IS = b"\x1a\x04\x18\x00\x20\x00"
 
 
 def merges(model: PieceModel) -> list[tuple[str, str]]:
@@ -60,6 +64,29 @@ def backend(model: PieceModel) -> Tokenizer:
     return tokenizer
 
 
+class Stretches:
+    """The ids of stretches of text: sorted hashes ``keys``, and for each its ``places`` and ``sizes`` in ``ids``."""
+
+    def __init__(self):
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.places, self.sizes, self.differs = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys
+
+    def add(self, keys: np.ndarray, ids: list[list[int]], differs: np.ndarray) -> None:
+        sizes = np.array([len(x) for x in ids], np.int64)
+        places = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum()))
+        self.keys = np.append(self.keys, keys)
+        order = np.argsort(self.keys, kind="stable")
+        self.keys = self.keys[order]
+        self.places, self.sizes = np.append(self.places, places)[order], np.append(self.sizes, sizes)[order]
+        self.differs = np.append(self.differs, differs)[order]
+
+
 class Codec:
     """Encodes and decodes texts; made once in each Python process from the bytes of a model file."""
 
@@ -68,16 +95,23 @@ class Codec:
         self.model = piece_model.parse(content)
         self.tokenizer = backend(self.model)
         inner = [t for t, _, kind in self.model.pieces if kind in (piece_model.NORMAL, piece_model.USER_DEFINED)]
-        self.cuts = not any(SPACE_MARK in t.lstrip(SPACE_MARK) or " " in t or "\n" in t and len(t) > 1 for t in inner)
+        # Unknown characters on both sides of a cut would share one id.
+        self.cuts = self.model.byte_fallback and not any(SPACE_MARK in t.lstrip(SPACE_MARK) or " " in t or "\n" in t and len(t) > 1 for t in inner)
         steps = [normalizers.Precompiled(self.model.charsmap)] if self.model.charsmap else []
         if self.model.remove_extra_whitespaces:
             steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
         self.rewrite = normalizers.Sequence(steps) if steps else None
+        self.known = Stretches()
 
     @cached_property
     def original(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.content)
 
+    @cached_property
+    def unprefixed(self) -> sentencepiece.SentencePieceProcessor:
+        """The original for stretches, which are normalised and have their own space where one belongs."""
+        return sentencepiece.SentencePieceProcessor(model_proto=self.content + AS_IS)
+
     def encode(self, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The ids of each text, and whether they decode to that text."""
         same = np.ones(len(column), bool)
@@ -90,18 +124,22 @@ class Codec:
         rows = np.searchsorted(offsets, starts, side="right") - 1
         first = np.isin(starts, offsets) & self.model.add_dummy_prefix
         hashes = span_hashes(data, starts, ends) ^ first.astype(np.uint64)
-        _, where, number = np.unique(hashes, return_index=True, return_inverse=True)
-        texts = [" " * bool(first[i]) + data[starts[i] : ends[i]].tobytes().decode() for i in where]
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        back = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        differs = np.array([a != b for a, b in zip(texts, back)], bool)
-        same[rows[differs[number]]] = False
-
-        sizes = np.array([len(x) for x in ids], np.int64)
-        flat = np.fromiter((i for x in ids for i in x), np.int32, sizes.sum())
-        places, lengths = (np.cumsum(sizes) - sizes)[number], sizes[number]
+        keys, where, number = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.known.keys) > KNOWN_STRETCHES or len(self.known.ids) > KNOWN_IDS:
+            self.known = Stretches()
+        new = ~self.known.has(keys)
+        if new.any():
+            texts = [" " * bool(first[i]) + data[starts[i] : ends[i]].tobytes().decode() for i in where[new]]
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            _compare(self.unprefixed, texts, ids)
+            back = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+            self.known.add(keys[new], ids, np.array([a != b for a, b in zip(texts, back)], bool))
+        at = np.searchsorted(self.known.keys, keys)[number]
+        same[rows[self.known.differs[at]]] = False
+
+        places, lengths = self.known.places[at], self.known.sizes[at]
         behind = np.cumsum(lengths) - lengths
-        tokens = flat[np.repeat(places - behind, lengths) + np.arange(lengths.sum())]
+        tokens = self.known.ids[np.repeat(places - behind, lengths) + np.arange(lengths.sum())]
         bounds = np.searchsorted(np.repeat(rows, lengths), np.arange(len(offsets)))
         missing = column.is_null().to_numpy(zero_copy_only=False)
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens), mask=pa.array(missing)), same
@@ -125,9 +163,13 @@ class Codec:
 
     def check(self, texts: list[str], ids: list[list[int]]) -> None:
         """Raise if the SentencePiece library encodes a text otherwise."""
-        for text, ours, theirs in zip(texts, ids, self.original.encode(texts, num_threads=1)):
-            if ours != theirs:
-                raise ValueError(f"the rebuilt encoder differs from the model on a text that starts with {text[:80]!r}")
+        _compare(self.original, texts, ids)
+
+
+def _compare(library: sentencepiece.SentencePieceProcessor, texts: list[str], ids: list[list[int]]) -> None:
+    for text, ours, theirs in zip(texts, ids, library.encode(texts, num_threads=1)):
+        if ours != theirs:
+            raise ValueError(f"the rebuilt encoder differs from the model on a text that starts with {text[:80]!r}")
 
 
 @lru_cache(1)
@@ -152,11 +194,7 @@ def encode(docs: DataFrame, model_path: str | None = None, threads: int = 2) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = codec(content, threads)
         for part in slices(batches, "text", BATCH_BYTES):
-            text = part.column("text")
-            ids, exact = tool.encode(text)
-            _, offsets = utf8(text)
-            some = [i for i in range(0, len(text), int(offsets[-1]) // CHECKED_BYTES + 1) if text[i].is_valid]
-            tool.check([text[i].as_py() for i in some], [ids[i].as_py() for i in some])
+            ids, exact = tool.encode(part.column("text"))
             sizes = ids.value_lengths().cast(pa.int64()).fill_null(0)
             yield pa.RecordBatch.from_arrays([*[part.column(c) for c in columns], ids, sizes, pa.array(exact)], schema.names)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +107,17 @@ def test_pieces_match_the_original_library_and_decode(spark):
     assert [r.text for r in back] == [*texts, None]
 
 
+def test_every_stretch_is_compared_with_the_original_library():
+    codec = piece_codec.Codec(piece_codec._content(None))
+    pieces = list(codec.model.pieces)
+    a, b = (next(i for i, p in enumerate(pieces) if p[0] == text) for text in ("\u2581river", "\u2581house"))
+    pieces[a], pieces[b] = (pieces[b][0], *pieces[a][1:]), (pieces[a][0], *pieces[b][1:])
+    codec.tokenizer = piece_codec.backend(replace(codec.model, pieces=pieces))
+    assert codec.encode(pa.array(["plain words"] * 300))[1].all()
+    with pytest.raises(ValueError, match="differs from the model"):
+        codec.encode(pa.array([*["plain words"] * 300, "by the river", "plain words"]))
+
+
 def test_fingerprints_follow_edits(spark, texts):
     text = " ".join(t for _, t, _ in texts[:20])
     changed = text[:500] + "X" + text[501:3000] + text[3001:]
