@@ -1,8 +1,8 @@
 """Merging correction loads into staged bars, and as-of snapshots.
 
 The merge is one aggregate over the union of target and change rows keyed
-by ``(symbol, trade_date)``: no join, a single shuffle, and map-side
-combining of repeated change rows.  Per key it keeps
+by ``(symbol, trade_date)``: no join and a single shuffle, which comes before
+the aggregate so that a task sorts one partition of it.  Per key it keeps
 
 * the target row when no change touches the key;
 * prices, volume and load time from the newest change (nulls overwrite)
@@ -52,7 +52,7 @@ def merge_bars(target: DataFrame, changes: DataFrame, insert_from: str = "latest
         first_change = F.max(F.when(is_c, earliest))["r"]
     else:
         first_change = F.max(F.when(is_c, F.col("_r")))
-    per_key = tagged.groupBy(*KEYS).agg(
+    per_key = tagged.repartition(*KEYS).groupBy(*KEYS).agg(
         F.max(F.when(is_t, F.col("_r"))).alias("t"),
         F.max(F.when(is_c, F.col("_r"))).alias("c"),
         first_change.alias("c0"),

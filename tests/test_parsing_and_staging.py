@@ -152,3 +152,9 @@ def test_daily_batch_rerun_replaces_tables_and_appends_checks(spark, small):
     per_run = {r.run_ts: r["count"] for r in log.groupBy("run_ts").count().collect()}
     assert len(per_run) == 2 and len(set(per_run.values())) == 1
     assert layers.read(spark, "market_fact").count() == len(staged_once)
+
+
+def test_rows_are_shuffled_by_key_before_they_are_sorted(spark):
+    plan = staged_bars(spark.createDataFrame([], RAW_PRICE_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    before = plan.rsplit("Exchange", 1)[1]
+    assert plan.count("Exchange") == 1 and "Sort" not in before and "Aggregate" not in before
