@@ -11,7 +11,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barstack.operators.fact import market_fact
 from barstack.operators.staging import staged_bars
 from barstack.session import fresh_dir
 from barstack.sources import tables
@@ -44,7 +43,7 @@ def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
 def stream_upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "upsert")
     table = streams.BucketedTable(spark, os.path.join(root, "staged_bars"))
-    table.write(staged_bars(tables.market_raw(spark, folder)), 0)
+    table.write(staged_bars(tables.market_raw(spark, folder), bucket=table.bucket), 0)
     query = streams.stream_upsert(
         streams.raw_stream(spark, folder, "market_updates"), table, os.path.join(root, "checkpoint")
     )
@@ -56,8 +55,8 @@ def stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "refresh")
     bars = streams.BucketedTable(spark, os.path.join(root, "staged_bars"))
     fact = streams.BucketedTable(spark, os.path.join(root, "market_fact"))
-    bars.write(staged_bars(tables.market_raw(spark, folder)), 0)
-    fact.write(market_fact(bars.read()), 0)
+    bars.write(staged_bars(tables.market_raw(spark, folder), bucket=bars.bucket), 0)
+    fact.write(streams.bucketed_fact(bars), 0)
     query = streams.stream_refresh(
         streams.raw_stream(spark, folder, "market_updates"), bars, fact,
         os.path.join(root, "quality_log"), os.path.join(root, "checkpoint"),

@@ -12,12 +12,12 @@ the aggregate so that a task sorts one partition of it.  Per key it keeps
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barstack.operators.daily_stats import annual_summary
 from barstack.operators.fact import FACT_CTE
-from barstack.operators.staging import BAR_COLUMNS, STAGED_BARS_CTE, TYPED_BARS_CTE, staged_bars, typed_bars, valid_bars
+from barstack.operators.staging import BAR_COLUMNS, STAGED_BARS_CTE, TYPED_BARS_CTE, dealt, staged_bars, typed_bars, valid_bars
 from barstack.sources.tables import COMPANION_COLUMNS
 
 KEYS = ["symbol", "trade_date"]
@@ -31,13 +31,14 @@ def valid_changes(raw_changes: DataFrame) -> DataFrame:
     return valid_bars(typed_bars(raw_changes))
 
 
-def merge_bars(target: DataFrame, changes: DataFrame, insert_from: str = "latest") -> DataFrame:
+def merge_bars(target: DataFrame, changes: DataFrame, insert_from: str = "latest", bucket: Column | None = None) -> DataFrame:
     """Apply typed, validated change rows to staged bars.
 
     ``insert_from`` chooses which change row supplies the companion columns
     of a new key: ``latest`` (the winning row, as when the changes are first
     reduced to one row per key) or ``earliest`` (the first load, as when
-    loads are applied one after another).
+    loads are applied one after another). With a ``bucket``, which the symbol
+    decides, the result has it as a column and each bucket in one partition.
     """
     order = [F.col(c) for c in LOAD_ORDER]
     rest = [F.col(c) for c in BAR_COLUMNS if c not in KEYS and c not in LOAD_ORDER]
@@ -52,7 +53,8 @@ def merge_bars(target: DataFrame, changes: DataFrame, insert_from: str = "latest
         first_change = F.max(F.when(is_c, earliest))["r"]
     else:
         first_change = F.max(F.when(is_c, F.col("_r")))
-    per_key = tagged.repartition(*KEYS).groupBy(*KEYS).agg(
+    rows, by = dealt(tagged, KEYS, bucket)
+    per_key = rows.groupBy(*by).agg(
         F.max(F.when(is_t, F.col("_r"))).alias("t"),
         F.max(F.when(is_c, F.col("_r"))).alias("c"),
         first_change.alias("c0"),
@@ -67,7 +69,7 @@ def merge_bars(target: DataFrame, changes: DataFrame, insert_from: str = "latest
             cols.append(F.when(applies, c[name]).otherwise(t[name]).alias(name))
         else:
             cols.append(F.when(t.isNotNull(), t[name]).otherwise(c0[name]).alias(name))
-    return per_key.select(*cols)
+    return per_key.select(*cols, *by[: -len(KEYS)])
 
 
 def upsert_bars(target: DataFrame, raw_changes: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,8 +74,13 @@ class BucketedTable:
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def bucket(self) -> Column:
+        """The bucket of a row's symbol."""
+        return F.pmod(F.xxhash64("symbol"), F.lit(self.buckets)).cast("int")
+
     def bucket_of(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(self.buckets)).cast("int"))
+        return rows.withColumn("bucket", self.bucket)
 
     def has(self, version: int) -> bool:
         return self._fs.exists(self._path(f"{self.root}/version={version}/_SUCCESS"))
@@ -107,8 +112,19 @@ class BucketedTable:
         return self.spark.read.parquet(*folders)
 
     def write(self, rows: DataFrame, version: int) -> None:
-        """Write ``rows``, all rows of every bucket among them, as ``version``."""
-        self.bucket_of(rows).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/version={version}")
+        """Write ``rows``, all rows of every bucket among them, as ``version``.
+
+        Rows that have their ``bucket`` already lie together by it and are not shuffled again.
+        """
+        if "bucket" not in rows.columns:
+            rows = self.bucket_of(rows).repartition("bucket")
+        rows.write.mode("overwrite").option("compression", "zstd").partitionBy("bucket").parquet(f"{self.root}/version={version}")
+
+
+def bucketed_fact(bars: BucketedTable, buckets: list[int] | None = None) -> DataFrame:
+    """The fact rows of all buckets of ``bars`` or some, each bucket in one partition."""
+    rows = bars.bucket_of(bars.read(buckets)).repartition("bucket")
+    return market_fact(rows, partition=["bucket", "symbol"])
 
 
 def _merge(bars: BucketedTable, batch: DataFrame, batch_id: int) -> list[int]:
@@ -127,7 +143,7 @@ def _merge(bars: BucketedTable, batch: DataFrame, batch_id: int) -> list[int]:
         schema = valid_changes(batch).select(*BAR_COLUMNS).schema
         target = bars.load([f"{bars.root}/version=0/bucket={b}" for b in touched if b in first], schema)
         changes = bars.load(corrections.versions_of(touched), schema)
-        bars.write(merge_bars(target, changes, insert_from="earliest"), batch_id + 1)
+        bars.write(merge_bars(target, changes, insert_from="earliest", bucket=bars.bucket), batch_id + 1)
     return touched
 
 
@@ -157,7 +173,7 @@ def stream_refresh(source: DataFrame, bars: BucketedTable, fact: BucketedTable,
         run_ts = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
         raw_quality_checks(batch, run_ts).write.mode("overwrite").parquet(f"{quality_log}/batch_id={batch_id}")
         if touched:
-            fact.write(market_fact(bars.read(touched)), batch_id + 1)
+            fact.write(bucketed_fact(bars, touched), batch_id + 1)
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, interval).start()

@@ -154,3 +154,13 @@ def test_stream_append_restart_adds_no_repeats(spark, small):
     first = spark.read.parquet(out).count()
     streams.stream_clean_append(streams.raw_files_stream(spark, src), out, ck).awaitTermination()
     assert spark.read.parquet(out).count() == first
+
+
+def test_fact_rows_of_a_bucketed_table_are_shuffled_once(spark):
+    bars = streams.BucketedTable(spark, os.path.join(tempfile.mkdtemp(), "bars"), buckets=4)
+    staged = staged_bars(_raw(spark, [{"symbol": s, "date": f"2015-05-0{d}"} for s in "ABC" for d in range(1, 8)]), bucket=bars.bucket)
+    bars.write(staged, 0)
+    fact = streams.bucketed_fact(bars)
+    for rows in (staged, fact):
+        assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert fact.drop("bucket").exceptAll(market_fact(bars.read())).isEmpty() and fact.count() == 21
