@@ -100,30 +100,31 @@ def load_header_csv(spark: SparkSession, root: str, manifest: DataFrame,
     ``manifest`` maps each file's ``path`` (relative to ``root``) to its
     ``_file_name`` and ``symbol``.
 
-    Lines are read as text and split with a quote-aware pattern; each file's
-    header line (the line naming any mapped header) gives that file's column
-    positions, which are joined back to its data lines.  Header names match
-    after trimming, case-insensitively; a missing header yields nulls.
+    Lines are read as text and split with a quote-aware pattern where they hold
+    quotes; each file's header line (the line naming any mapped header) gives
+    that file's column positions.  These meet the manifest first, so the data
+    lines are joined once, and as text.  Header names match after trimming,
+    case-insensitively; a missing header yields nulls.
     """
     wanted = {k.strip().lower(): v for k, v in mapping.items()}
     lines = spark.read.option("recursiveFileLookup", True).text(root).select(
-        relative_name(spark, root, F.col("_metadata.file_path")).alias("path"),
-        split_cells(F.col("value")).alias("cells"),
+        relative_name(spark, root, F.col("_metadata.file_path")).alias("path"), "value"
     )
-    lowered = F.transform("cells", lambda c: F.lower(c))
-    is_header = F.arrays_overlap(lowered, F.array(*[F.lit(k) for k in wanted]))
-    headers = lines.filter(is_header).select("path", lowered.alias("names"))
-    positions = headers.select(
+    names = F.transform(split_cells(F.col("value")), lambda c: F.lower(c))
+    # A line without letters names no header that has some, so lines of figures needn't be searched.
+    searched = F.lit(any(k == k.upper() for k in wanted)) | (F.lower("value") != F.upper("value"))
+    is_header = searched & F.arrays_overlap(names, F.array(*[F.lit(k) for k in wanted]))
+    positions = lines.filter(is_header).select("path", names.alias("names")).select(
         "path", *[F.array_position("names", F.lit(k)).alias(f"_p_{v}") for k, v in wanted.items()]
     )
-    data = lines.filter(~is_header & (F.size("cells") > 1)).join(positions, "path", "inner")
+    layouts = positions.join(manifest.select("path", "_file_name", "symbol"), "path")
+    cells = F.when(F.col("value").contains('"'), split_cells(F.col("value"))).otherwise(F.split("value", ","))
+    data = lines.filter(~is_header & F.col("value").contains(",")).join(layouts, "path").withColumn("cells", cells)
     out_cols = []
     for v in dict.fromkeys(mapping.values()):
         cell = F.when(F.col(f"_p_{v}") > 0, F.try_element_at("cells", F.col(f"_p_{v}").cast("int")))
         out_cols.append(F.when(F.trim(cell) != "", F.trim(cell)).alias(v))
-    return data.join(manifest.select("path", "_file_name", "symbol"), "path", "inner").select(
-        "symbol", "_file_name", *out_cols
-    )
+    return data.filter(F.size("cells") > 1).select("symbol", "_file_name", *out_cols)
 
 
 def _mounted_inventory(spark: SparkSession, root: str) -> DataFrame:
