@@ -31,7 +31,8 @@ from barstack.llm import piece_model, tables
 from barstack.llm.piece_model import SPACE_MARK, PieceModel
 from barstack.llm.text_arrays import slices, span_hashes, utf8
 
-BATCH_BYTES = 1 << 20
+#: Bytes of text that are encoded at once; the encoder keeps far more for each new stretch than its ids until all are done.
+BATCH_BYTES = 1 << 18
 #: How many stretches, and ids in them, a process remembers; with more it starts anew.
 KNOWN_STRETCHES = 400_000
 KNOWN_IDS = 4_000_000
