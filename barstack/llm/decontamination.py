@@ -5,10 +5,11 @@ document that holds a window holds all its shingles, so it is enough to look for
 rarest in the documents. What remains are few places where a window may stand; its length and the
 shingle's position in it say where it would start and end, and there the words are compared.
 
-Documents are read twice as whole Arrow columns: first to count the benchmark's shingles, then to find
-the rarest of each window. The words around such a place go with it, so no text is moved to compare
-them, and a window with a shingle that no document has is given up at once. Windows name the group of
-items that have them; the items' ids join last, once for each document.
+Documents are read twice: first to count the benchmark's shingles, then to find the rarest of each
+window. A sieve of bits leaves out nearly all other shingles as they are read, and the words around a
+place go with it, so no text is moved to compare them. A window with a shingle that no document has is
+given up at once. Windows name the group of items that have them; the items' ids join last, once for
+each document.
 
 Words are compared with A to Z in lower case. Defined cases: a null text, or one without words, has no
 words and is in nothing; an item without words matches nothing. A null ``item_id`` isn't reported,
@@ -18,27 +19,21 @@ but its text counts. Rows that repeat a ``doc_id`` are compared each with its ow
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barstack.llm import tables
-from barstack.llm.text_arrays import LOWER_ASCII, mixed, slices, span_hashes, utf8, word_spans
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: The bytes of such words: digits, letters and every byte of a character beyond ASCII.
-IN_WORD = np.zeros(256, bool)
-IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+#: What stands between words: all of ASCII but digits and letters.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 10
 SHINGLE = 5
-FOUND = pa.struct([("key", pa.int64()), ("at", pa.int64()), ("before", pa.int64()), ("around", pa.list_(pa.string()))])
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN), "")
 
 
 def plain(words: Column) -> Column:
@@ -46,27 +41,24 @@ def plain(words: Column) -> Column:
     return F.translate(F.array_join(words, " "), string.ascii_uppercase, string.ascii_lowercase)
 
 
-class Words:
-    """The words of a text column in lower case: where each starts and ends, and its row."""
+def shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """``texts`` with a row for each run of ``widths`` words: a hash ``key`` of it and the number ``at`` of words before it.
 
-    def __init__(self, column: pa.Array):
-        data, self.offsets = utf8(column)
-        self.data = LOWER_ASCII[data]
-        self.starts, self.ends, self.rows = word_spans(self.data, self.offsets, IN_WORD)
-        self.hashes = span_hashes(self.data, self.starts, self.ends)
-        self.first = np.searchsorted(self.rows, np.arange(len(self.offsets)))
-
-    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of every run of ``width`` words in one row, and a hash of the run."""
-        at = np.arange(max(0, len(self.rows) - width + 1))
-        at = at[self.rows[at] == self.rows[at + width - 1]]
-        key = np.full(len(at), width, np.uint64)
-        for i in range(width):
-            key = key * np.uint64(0x100000001B3) + self.hashes[at + i]
-        return at, mixed(key).view(np.int64)
-
-    def texts(self, start: int, end: int) -> list[str]:
-        return [self.data[a:b].tobytes().decode() for a, b in zip(self.starts[start:end], self.ends[start:end])]
+    ``_words`` has all words of the text. The hash is taken of upper-case words, for case is told apart when words are compared.
+    Runs that would end behind the text have no key. The ``head`` row is there once for every text, even without words.
+    """
+    words = texts.withColumn("_words", words_of(F.col("text"))).drop("text")
+    hashed = words.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(F.upper(w))))
+    # The outer form, for the other one makes Spark compute all hashes twice, first to leave out texts without words.
+    placed = hashed.select("*", F.posexplode_outer("_hashes").alias("at", "_first"))
+    key = lambda width: F.when(
+        F.col("at") + width <= F.size("_hashes"), F.xxhash64(F.lit(width), "_first", *[F.get("_hashes", F.col("at") + i) for i in range(1, width)])
+    )
+    if len(widths) == 1:
+        keyed = placed.select("*", F.lit(0).alias("_nth"), key(widths[0]).alias("key"))
+    else:
+        keyed = placed.select("*", F.posexplode(F.array(*map(key, widths))).alias("_nth", "key"))
+    return keyed.withColumn("head", (F.coalesce("at", F.lit(0)) == 0) & (F.col("_nth") == 0)).drop("_hashes", "_first", "_nth")
 
 
 def windows(items: DataFrame) -> DataFrame:
@@ -79,63 +71,21 @@ def windows(items: DataFrame) -> DataFrame:
 
 def _window_shingles(wanted: DataFrame, widths: list[int]) -> DataFrame:
     """The shingles of each window: their ``key`` and how many words stand before them (``offset``)."""
+    own = [shingles(wanted.where(F.least("length", F.lit(SHINGLE)) == w).withColumn("text", F.col("window")), [w]) for w in widths]
+    return reduce(DataFrame.unionByName, own).where("key is not null").select("window", "length", "owners", "key", F.col("at").alias("offset"))
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "window"):
-            words, lengths = Words(part.column("window")), part.column("length").to_numpy()
-            for width in widths:
-                at, key = words.shingles(width)
-                own = np.minimum(lengths, SHINGLE)[words.rows[at]] == width
-                at, key = at[own], key[own]
-                row = words.rows[at]
-                columns = [*[part.column(c).take(pa.array(row)) for c in ("window", "length", "owners")], pa.array(key), pa.array(at - words.first[row])]
-                yield pa.RecordBatch.from_arrays(columns, ["window", "length", "owners", "key", "offset"])
-
-    return wanted.select("window", "length", "owners").mapInArrow(run, "window string, length int, owners string, key long, offset long")
-
-
-def _counted(docs: DataFrame, marks: np.ndarray, widths: list[int]) -> DataFrame:
-    """How often each marked shingle stands in the documents: ``key`` and ``n``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            words = Words(part.column("text"))
-            for width in widths:
-                _, key = words.shingles(width)
-                key, n = np.unique(key[tables.is_marked(marks, key)], return_counts=True)
-                yield pa.record_batch({"key": key, "n": n})
-
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _scanned(docs: DataFrame, marks: np.ndarray, widths: list[int]) -> DataFrame:
-    """Each document's ``n_words``, a hash ``text_id`` of its text, and its marked shingles with the words around them."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            words = Words(part.column("text"))
-            hits = []
-            for width in widths:
-                at, key = words.shingles(width)
-                marked = tables.is_marked(marks, key)
-                # Only a full shingle can stand inside a longer window.
-                more = WINDOW - SHINGLE if width == SHINGLE else 0
-                row = words.rows[at[marked]]
-                first = np.maximum(at[marked] - more, words.first[row])
-                last = np.minimum(at[marked] + width + more, words.first[row + 1])
-                hits += zip(row.tolist(), key[marked].tolist(), at[marked].tolist(), first.tolist(), last.tolist())
-            hits.sort()
-            found = [{"key": k, "at": at - int(words.first[r]), "before": at - a, "around": words.texts(a, b)} for r, k, at, a, b in hits]
-            bounds = np.searchsorted(np.array([h[0] for h in hits], np.int64), np.arange(part.num_rows + 1))
-            yield pa.record_batch({
-                "doc_id": part.column("doc_id"),
-                "n_words": np.diff(words.first),
-                "text_id": span_hashes(words.data, words.offsets[:-1], words.offsets[1:]).view(np.int64),
-                "found": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found, FOUND)),
-            })
-
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, text_id long, found array<struct<key:long,at:long,before:long,around:array<string>>>"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+def _scanned(docs: DataFrame, prefix: DataFrame, widths: list[int]) -> DataFrame:
+    """Where the documents have a window's rarest shingle, with the words around it, of which ``before`` stand before it.
+
+    A document's ``head`` row is always there; it tells ``n_words``.
+    """
+    before = F.least("at", F.lit(WINDOW - SHINGLE))
+    found = tables.sieved(shingles(docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text"), widths), prefix, F.col("head"))
+    return found.select(
+        "doc_id", "text_id", "head", F.size("_words").cast("long").alias("n_words"), "key", "at", before.alias("before"),
+        F.slice("_words", F.col("at") - before + 1, before + WINDOW).alias("around"),
+    )
 
 
 def _covered(spans: Column) -> Column:
@@ -155,25 +105,26 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, the ``spans`` of words that stand in a benchmark item, ``n_hit`` and the ``items``' ids."""
     owners = F.sha2(F.to_json(F.struct(F.sort_array("items").alias("items"))), 256)
     wanted = tables.written(windows(items).withColumn("owners", owners), "benchmark-windows")
-    widths = sorted(r[0] for r in wanted.select(F.least("length", F.lit(SHINGLE))).distinct().collect())
+    widths = sorted(r[0] for r in wanted.select(F.least("length", F.lit(SHINGLE))).distinct().collect()) or [SHINGLE]
     parts = tables.written(_window_shingles(wanted, widths), "benchmark-shingles")
 
-    counted = parts.join(_counted(docs, tables.marks(parts), widths), "key")
+    counts = tables.sieved(shingles(docs.select("text"), widths).select("key"), parts).groupBy("key").agg(F.count("*").alias("n"))
+    counted = parts.join(counts, "key")
     # A window that lacks one of its shingles in the documents isn't in them.
     whole = F.count("*") == F.first("length") - F.least(F.first("length"), F.lit(SHINGLE)) + 1
     rarest = counted.groupBy("window", "owners").agg(F.first("length").alias("length"), F.min(F.struct("n", "key", "offset")).alias("rarest"), whole.alias("whole"))
     prefix = tables.written(rarest.where("whole").select("window", "length", "owners", "rarest.key", "rarest.offset"), "benchmark-prefixes")
 
-    scanned = tables.written(_scanned(docs, tables.marks(prefix), widths), "benchmark-places")
-    near = scanned.where(F.size("found") > 0).select("doc_id", "text_id", F.inline("found")).join(tables.small(prefix), "key")
-    words = F.when(F.col("before") >= F.col("offset"), F.slice("around", F.greatest(F.col("before") - F.col("offset"), F.lit(0)).cast("int") + 1, F.col("length")))
+    scanned = tables.written(_scanned(docs, prefix, widths), "benchmark-places")
+    near = scanned.join(tables.small(prefix), "key")
+    words = F.when(F.col("before") >= F.col("offset"), F.slice("around", F.greatest(F.col("before") - F.col("offset"), F.lit(0)) + 1, F.col("length")))
     span = F.struct((F.col("at") - F.col("offset")).cast("int").alias("start"), "length")
-    hit = near.where(F.array_join(words, " ") == F.col("window")).select("doc_id", "text_id", span.alias("span"), "owners")
+    hit = near.where(plain(words) == F.col("window")).select("doc_id", "text_id", span.alias("span"), "owners")
     spans = hit.groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set("span")).alias("_spans"))
     ids = hit.select("doc_id", "text_id", "owners").distinct().join(wanted.select("owners", "items").dropDuplicates(["owners"]), "owners")
     ids = ids.groupBy("doc_id", "text_id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("_items"))
 
-    every = scanned.select("doc_id", "text_id", "n_words").join(spans.join(ids, ["doc_id", "text_id"]), ["doc_id", "text_id"], "left")
+    every = scanned.where("head").select("doc_id", "text_id", "n_words").join(spans.join(ids, ["doc_id", "text_id"]), ["doc_id", "text_id"], "left")
     every = every.withColumn("spans", F.coalesce("_spans", F.array()))
     return every.select("doc_id", "n_words", "spans", _covered(F.col("spans")).cast("long").alias("n_hit"), F.coalesce("_items", F.array()).alias("items"))
 

@@ -157,3 +157,12 @@ def test_no_text_moves_to_compare_places(spark, texts):
     found = decontamination.find_benchmark_passages(docs, items)
     assert not set(found.inputFiles()) & set(docs.inputFiles())
     assert [(r.doc_id, r["items"]) for r in found.where("n_hit > 0").collect()] == [(3, ["a", "b"])]
+
+
+def test_benchmark_search_runs_in_spark_alone(spark, texts, monkeypatch):
+    docs = tables.written(spark.createDataFrame([(i, t) for i, t, _ in texts], "doc_id long, text string"), "docs")
+    items = tables.written(spark.createDataFrame([("a", texts[3][1]), ("b", "short one")], "item_id string, text string"), "items")
+    plans, write = [], tables.written
+    monkeypatch.setattr(tables, "written", lambda df, label: plans.append(df) or write(df, label))
+    plans.append(decontamination.find_benchmark_passages(docs, items))
+    assert len(plans) > 3 and not any("InArrow" in df._jdf.queryExecution().toString() for df in plans)
